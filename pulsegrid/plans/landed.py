@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.labels import hour_of, minute_of
+from pulsegrid.functions.sql_text import sql_decimal, sql_second
 from pulsegrid.operators.pairing import dedup_samples, typed_samples
 from pulsegrid.operators.windows import explode_windows
 from pulsegrid.sources.schemas import LANDED_LAYOUT
@@ -346,3 +347,156 @@ def baseline_threshold_alerts(spark: SparkSession, root: str,
 def server_id_variants(spark: SparkSession, root: str) -> DataFrame:
     """Groups of server ids that differ only in case or surrounding space."""
     return id_variants(spark, root)
+
+
+# Reference SQL (DuckDB, tables registered as views by name) ------------------
+
+_TYPED_SQL = f"""
+typed AS (
+  SELECT 'cpu' AS table_name, ts AS time_text, server_id, cpu_pct AS value_text FROM cpu_landed
+  UNION ALL SELECT 'mem', ts, server_id, mem_pct FROM mem_landed
+  UNION ALL SELECT 'net', timestamp, server_id, value FROM net_landed
+  UNION ALL SELECT 'disk', timestamp, server_id, value FROM disk_landed),
+ty AS (SELECT *, {sql_decimal('value_text')} AS value, {sql_second('time_text')} AS second FROM typed),
+dd AS (SELECT table_name, time_text, server_id, {sql_second('time_text')} AS second, max(value) AS value,
+              count(*) AS rows
+       FROM ty GROUP BY table_name, time_text, server_id)"""
+
+# Rows failing validation.
+LANDED_ROW_REJECTS_SQL = f"""
+WITH {_TYPED_SQL}
+SELECT table_name, time_text, server_id, value_text, second IS NULL AS bad_time,
+       value_text IS NOT NULL AND value IS NULL AS bad_value, server_id IS NULL AS null_server
+FROM ty WHERE second IS NULL OR (value_text IS NOT NULL AND value IS NULL) OR server_id IS NULL
+"""
+
+# Repeated sample keys.
+DUPLICATE_SAMPLE_KEYS_SQL = f"""
+WITH {_TYPED_SQL}
+SELECT table_name, time_text, server_id, count(*) AS rows, count(DISTINCT value) AS distinct_values,
+       min(value) AS min_value, max(value) AS max_value, count(DISTINCT value) > 1 AS conflicting
+FROM ty GROUP BY table_name, time_text, server_id HAVING count(*) > 1
+"""
+
+# One sample per key.
+DEDUP_LANDED_SAMPLES_SQL = f"""
+WITH {_TYPED_SQL}
+SELECT table_name, time_text, server_id, second, value, rows FROM dd
+"""
+
+# Activity per table and server.
+SERVER_ACTIVITY_SQL = f"""
+WITH {_TYPED_SQL}
+SELECT table_name, server_id, count(*) AS rows, count(DISTINCT second) AS distinct_seconds,
+       min(second) AS first_second, max(second) AS last_second,
+       count(*) FILTER (WHERE value IS NULL) AS missing_values,
+       count(*) FILTER (WHERE second IS NULL) AS untimed_rows
+FROM ty GROUP BY table_name, server_id
+"""
+
+# Distinct rows without header lines.
+COMPACT_LANDED_TABLES_SQL = """
+SELECT DISTINCT 'cpu' AS table_name, ts AS time_text, server_id, NULL::VARCHAR AS metric, cpu_pct AS value_text
+FROM cpu_landed WHERE NOT (ts IS NOT DISTINCT FROM 'ts' AND server_id IS NOT DISTINCT FROM 'server_id'
+                           AND cpu_pct IS NOT DISTINCT FROM 'cpu_pct')
+UNION ALL
+SELECT DISTINCT 'mem', ts, server_id, NULL, mem_pct
+FROM mem_landed WHERE NOT (ts IS NOT DISTINCT FROM 'ts' AND server_id IS NOT DISTINCT FROM 'server_id'
+                           AND mem_pct IS NOT DISTINCT FROM 'mem_pct')
+UNION ALL
+SELECT DISTINCT 'net', timestamp, server_id, metric, value
+FROM net_landed WHERE NOT (timestamp IS NOT DISTINCT FROM 'timestamp' AND server_id IS NOT DISTINCT FROM 'server_id'
+                           AND metric IS NOT DISTINCT FROM 'metric' AND value IS NOT DISTINCT FROM 'value')
+UNION ALL
+SELECT DISTINCT 'disk', timestamp, server_id, metric, value
+FROM disk_landed WHERE NOT (timestamp IS NOT DISTINCT FROM 'timestamp' AND server_id IS NOT DISTINCT FROM 'server_id'
+                            AND metric IS NOT DISTINCT FROM 'metric' AND value IS NOT DISTINCT FROM 'value')
+"""
+
+# Shared server ids.
+HOT_SERVER_SPLIT_CHECK_SQL = f"""
+WITH c AS (SELECT server_id, {sql_second('ts')} AS second, {sql_decimal('cpu_pct')} AS value FROM cpu_landed),
+p AS (SELECT server_id, second, count(DISTINCT value) AS n FROM c
+      WHERE server_id IS NOT NULL AND second IS NOT NULL AND value IS NOT NULL GROUP BY ALL)
+SELECT server_id, count(*) AS seconds, count(*) FILTER (WHERE n > 1) AS conflicting_seconds,
+       max(n) AS max_values_per_second, count(*) FILTER (WHERE n > 1) > 0.01 * count(*) AS shared
+FROM p GROUP BY server_id
+"""
+
+# Gaps longer than 15 seconds between a server's cpu seconds.
+SAMPLE_GAPS_SQL = f"""
+WITH s AS (SELECT DISTINCT server_id, {sql_second('ts')} AS second FROM cpu_landed
+           WHERE server_id IS NOT NULL AND {sql_second('ts')} IS NOT NULL),
+n AS (SELECT server_id, second, lead(second) OVER (PARTITION BY server_id ORDER BY second) AS nxt FROM s)
+SELECT server_id, second AS gap_start, nxt AS gap_end, nxt - second AS gap_seconds FROM n WHERE nxt - second > 15
+"""
+
+# One-minute statistics.
+MINUTE_METRIC_STATS_SQL = f"""
+WITH {_TYPED_SQL}
+SELECT table_name AS metric, server_id, make_timestamp((second - second % 60) * 1000000) AS minute,
+       count(*) AS samples, count(value) AS valued, min(value) AS min_value, max(value) AS max_value,
+       avg(value) AS avg_value
+FROM dd WHERE second IS NOT NULL GROUP BY ALL
+"""
+
+# Hourly fleet statistics.
+HOURLY_FLEET_ROLLUP_SQL = f"""
+WITH {_TYPED_SQL},
+x AS (SELECT table_name AS metric, make_timestamp((second - second % 3600) * 1000000) AS hour, server_id, value
+      FROM dd WHERE second IS NOT NULL AND value IS NOT NULL),
+s AS (SELECT metric, hour, count(*) AS samples, count(DISTINCT server_id) AS servers, avg(value) AS avg_value,
+             max(value) AS max_value FROM x GROUP BY ALL),
+c AS (SELECT metric, hour, server_id, count(*) AS n FROM x WHERE server_id IS NOT NULL GROUP BY ALL),
+t AS (SELECT metric, hour, server_id FROM c
+      QUALIFY row_number() OVER (PARTITION BY metric, hour ORDER BY n DESC, server_id) = 1)
+SELECT s.metric, s.hour, samples, servers, avg_value, max_value, t.server_id AS busiest_server
+FROM s LEFT JOIN t ON s.metric = t.metric AND s.hour = t.hour
+"""
+
+# Fixed-bin histograms.
+METRIC_HISTOGRAMS_SQL = f"""
+WITH {_TYPED_SQL},
+x AS (SELECT table_name AS metric, server_id, value,
+             CASE WHEN table_name IN ('cpu', 'mem') THEN 5.0 ELSE 250.0 END AS width FROM dd WHERE value IS NOT NULL)
+SELECT metric, floor(value / width) * width AS bin_low, floor(value / width) * width + width AS bin_high,
+       count(*) AS samples, count(DISTINCT server_id) AS servers
+FROM x GROUP BY metric, floor(value / width) * width, width
+"""
+
+# Z-score outliers.
+ZSCORE_OUTLIERS_SQL = f"""
+WITH {_TYPED_SQL},
+x AS (SELECT table_name AS metric, server_id, time_text, second, value FROM dd
+      WHERE value IS NOT NULL AND server_id IS NOT NULL),
+g AS (SELECT metric, server_id, avg(value) AS mean, stddev_pop(value) AS deviation FROM x GROUP BY ALL),
+z AS (SELECT x.*, g.mean, g.deviation, (x.value - g.mean) / g.deviation AS z FROM x JOIN g USING (metric, server_id)
+      WHERE g.deviation > 0)
+SELECT metric, server_id, time_text, second, value, mean, deviation, z FROM z WHERE abs(z) > 3
+"""
+
+# Learned per-server limits applied after the split second.
+BASELINE_THRESHOLD_ALERTS_SQL = f"""
+WITH {_TYPED_SQL},
+x AS (SELECT table_name AS metric, server_id, second, value FROM dd
+      WHERE second IS NOT NULL AND value IS NOT NULL AND server_id IS NOT NULL),
+lim AS (SELECT metric, server_id, quantile_disc(value, 0.99) AS threshold FROM x
+        WHERE second < {DEFAULT_SPLIT_SECOND} GROUP BY ALL),
+sc AS (SELECT * FROM x WHERE second >= {DEFAULT_SPLIT_SECOND}),
+spine AS (SELECT unnest(range({DEFAULT_SPLIT_SECOND}, (SELECT coalesce(max(second), 0) + 1 FROM sc), 10)) AS s),
+pk AS (SELECT metric, server_id, s, count(*) AS samples, max(value) AS peak
+       FROM sc JOIN spine ON sc.second >= spine.s AND sc.second < spine.s + 30 GROUP BY ALL)
+SELECT pk.metric, pk.server_id, s AS win_start, s + 30 AS win_end, samples, peak, threshold
+FROM pk JOIN lim USING (metric, server_id) WHERE peak > threshold
+"""
+
+# Server ids differing only in case or surrounding white space.
+SERVER_ID_VARIANTS_SQL = """
+WITH ids AS (SELECT server_id FROM wide_samples UNION ALL SELECT server_id FROM cpu_landed
+             UNION ALL SELECT server_id FROM mem_landed UNION ALL SELECT server_id FROM net_landed
+             UNION ALL SELECT server_id FROM disk_landed),
+n AS (SELECT server_id, lower(regexp_replace(server_id, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) AS normal_id
+      FROM ids WHERE server_id IS NOT NULL)
+SELECT normal_id, list_sort(list(DISTINCT server_id)) AS variants, count(*) AS rows
+FROM n GROUP BY normal_id HAVING count(DISTINCT server_id) >= 2
+"""

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.sql_text import sql_decimal as _dec
+from pulsegrid.functions.sql_text import sql_second as _sec
 from pulsegrid.operators.reshape import (
     METRIC_COLUMNS,
     decode_messages,
@@ -234,3 +236,146 @@ def wide_window_stats(wide: DataFrame, date_text: str = DEFAULT_DATE, size: int
 def wide_sample_window_stats(spark: SparkSession, root: str, date_text: str = DEFAULT_DATE) -> DataFrame:
     """Window statistics straight from the wide table."""
     return wide_window_stats(read_wide(spark, root), date_text)
+
+
+# Reference SQL (DuckDB, tables registered as views by name) ------------------
+
+
+# Distinct broker messages with decoded payload fields (a NaN token is kept
+# as text and is not a decimal, so it decodes to a NULL value).
+_DECODED_SQL = f"""
+dm AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM metric_messages),
+a AS (SELECT topic, "partition", "offset", "timestamp" AS broker_time, decode(value) AS payload, value AS raw FROM dm),
+j AS (SELECT *, (CASE WHEN json_valid(payload) THEN payload END)::JSON AS j0 FROM a),
+o AS (SELECT *, CASE WHEN json_type(j0) = 'OBJECT' THEN j0 END AS o FROM j),
+dec AS (
+  SELECT topic, "partition", "offset", broker_time, payload, raw, o IS NOT NULL AS decoded,
+         json_extract_string(o, '$.timestamp') AS event_time,
+         json_extract_string(o, '$.server_id') AS server_id,
+         json_extract_string(o, '$.metric') AS metric,
+         coalesce(json_exists(o, '$.metric'), false) AS has_metric_key,
+         {_dec("json_extract_string(o, '$.value')")} AS value_num,
+         {_sec("json_extract_string(o, '$.timestamp')")} AS second
+  FROM o)"""
+
+# Every distinct message decoded.
+DECODE_METRIC_MESSAGES_SQL = f"""
+WITH {_DECODED_SQL}
+SELECT topic, "partition" AS partition, "offset" AS offset, broker_time, decoded, event_time, server_id, metric,
+       value_num, second
+FROM dec
+"""
+
+# Messages that cannot land, with the first applicable reason.
+MESSAGE_REJECTS_SQL = f"""
+WITH {_DECODED_SQL},
+r AS (SELECT *, CASE
+        WHEN topic NOT IN ('topic-cpu', 'topic-mem', 'topic-net', 'topic-disk') THEN 'unknown_topic'
+        WHEN NOT decoded THEN 'invalid_json'
+        WHEN NOT has_metric_key THEN 'missing_metric'
+        WHEN topic IN ('topic-cpu', 'topic-mem') AND (metric IS NULL OR metric NOT IN ('cpu', 'mem')) THEN 'dropped_metric'
+      END AS reason FROM dec)
+SELECT topic, "partition" AS partition, "offset" AS offset, reason, payload FROM r WHERE reason IS NOT NULL
+"""
+
+# Messages per topic and payload metric name.
+METRIC_NAME_CENSUS_SQL = f"""
+WITH {_DECODED_SQL}
+SELECT topic, metric, has_metric_key, count(*) AS messages, count(DISTINCT server_id) AS servers,
+       coalesce(metric = substr(topic, 7), false) AS expected
+FROM dec WHERE decoded GROUP BY topic, metric, has_metric_key
+"""
+
+# Delivery audit per topic partition.
+MESSAGE_DELIVERY_AUDIT_SQL = """
+SELECT topic, "partition" AS partition, count(*) AS row_count, count(DISTINCT "offset") AS message_count,
+       count(*) - count(DISTINCT "offset") AS repeated_rows,
+       count(DISTINCT value) AS distinct_payloads,
+       count(DISTINCT "offset") - count(DISTINCT value) AS replayed,
+       min("offset") AS first_offset, max("offset") AS last_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS offset_gaps,
+       min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM metric_messages GROUP BY topic, "partition"
+"""
+
+# Messages more than 60 seconds late.
+LATE_MESSAGES_SQL = f"""
+WITH {_DECODED_SQL},
+l AS (SELECT *, epoch_us(broker_time) / 1e6 - second AS lateness_seconds FROM dec WHERE decoded AND second IS NOT NULL)
+SELECT topic, "partition" AS partition, "offset" AS offset, server_id, metric, second AS event_second, broker_time,
+       lateness_seconds
+FROM l WHERE lateness_seconds > 60
+"""
+
+# Counts per server and metric across the wide table, the log and the landed tables.
+INGEST_RECONCILIATION_SQL = f"""
+WITH {_DECODED_SQL},
+metrics AS (SELECT unnest(['cpu', 'mem', 'net', 'disk']) AS metric),
+w AS (SELECT server_id, metric, count(*) AS n FROM wide_samples, metrics GROUP BY ALL),
+m AS (SELECT server_id, substr(topic, 7) AS metric, count(*) AS n FROM dec
+      WHERE decoded AND topic IN ('topic-cpu', 'topic-mem', 'topic-net', 'topic-disk') GROUP BY ALL),
+l AS (SELECT server_id, 'cpu' AS metric, count(*) AS n FROM cpu_landed GROUP BY ALL
+      UNION ALL SELECT server_id, 'mem', count(*) FROM mem_landed GROUP BY ALL
+      UNION ALL SELECT server_id, 'net', count(*) FROM net_landed GROUP BY ALL
+      UNION ALL SELECT server_id, 'disk', count(*) FROM disk_landed GROUP BY ALL),
+k AS (SELECT server_id, metric FROM w UNION SELECT server_id, metric FROM m UNION SELECT server_id, metric FROM l)
+SELECT k.server_id, k.metric, coalesce(w.n, 0) AS wide_rows, coalesce(m.n, 0) AS message_rows,
+       coalesce(l.n, 0) AS landed_rows, coalesce(m.n, 0) - coalesce(w.n, 0) AS lost_or_extra
+FROM k
+LEFT JOIN w ON k.server_id IS NOT DISTINCT FROM w.server_id AND k.metric = w.metric
+LEFT JOIN m ON k.server_id IS NOT DISTINCT FROM m.server_id AND k.metric = m.metric
+LEFT JOIN l ON k.server_id IS NOT DISTINCT FROM l.server_id AND k.metric = l.metric
+"""
+
+# Rows per collector and server.
+COLLECTOR_CENSUS_SQL = """
+SELECT collector, server_id, count(*) AS rows,
+       count(*) FILTER (WHERE cpu_pct IS NULL OR isnan(cpu_pct) OR mem_pct IS NULL OR isnan(mem_pct)
+                        OR net_in IS NULL OR isnan(net_in) OR disk_io IS NULL OR isnan(disk_io)) AS missing_measures
+FROM wide_samples GROUP BY collector, server_id
+"""
+
+_WIDE_TYPED_SQL = f"""
+wt AS (SELECT server_id, '2026-03-02 ' || trim(ts, ' ' || chr(9)) AS stamp,
+              CASE WHEN isnan(cpu_pct) THEN NULL ELSE cpu_pct END AS cpu_pct,
+              CASE WHEN isnan(mem_pct) THEN NULL ELSE mem_pct END AS mem_pct,
+              CASE WHEN isnan(net_in) THEN NULL ELSE net_in END AS net_in,
+              CASE WHEN isnan(disk_io) THEN NULL ELSE disk_io END AS disk_io
+       FROM wide_samples),
+wts AS (SELECT *, {_sec('stamp')} AS second FROM wt)"""
+
+# Typed wide samples.
+READ_WIDE_SAMPLES_SQL = f"""
+WITH {_WIDE_TYPED_SQL}
+SELECT server_id, stamp, second, cpu_pct, mem_pct, net_in, disk_io, second IS NOT NULL AS timed FROM wts
+"""
+
+# Four messages per wide row.
+PUBLISH_METRICS_SQL = f"""
+WITH {_WIDE_TYPED_SQL},
+u AS (SELECT stamp, server_id, 'cpu' AS metric, cpu_pct AS value FROM wt
+      UNION ALL SELECT stamp, server_id, 'mem', mem_pct FROM wt
+      UNION ALL SELECT stamp, server_id, 'net', net_in FROM wt
+      UNION ALL SELECT stamp, server_id, 'disk', disk_io FROM wt)
+SELECT 'topic-' || metric AS topic, stamp, server_id, metric, value,
+       to_json({{'timestamp': stamp, 'server_id': server_id, 'metric': metric, 'value': value}})::VARCHAR AS payload
+FROM u
+"""
+
+# Window statistics from the wide table (literal range join on aligned windows).
+WIDE_SAMPLE_WINDOW_STATS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM wide_samples),
+wt AS (SELECT server_id, '2026-03-02 ' || trim(ts, ' ' || chr(9)) AS stamp,
+              CASE WHEN isnan(cpu_pct) THEN NULL ELSE cpu_pct END AS cpu_pct,
+              CASE WHEN isnan(mem_pct) THEN NULL ELSE mem_pct END AS mem_pct,
+              CASE WHEN isnan(net_in) THEN NULL ELSE net_in END AS net_in,
+              CASE WHEN isnan(disk_io) THEN NULL ELSE disk_io END AS disk_io
+       FROM d),
+wts AS (SELECT *, {_sec('stamp')} AS second FROM wt WHERE {_sec('stamp')} IS NOT NULL),
+b AS (SELECT (floor(min(second) / 10.0) * 10)::BIGINT - 20 AS lo, max(second) AS hi FROM wts),
+spine AS (SELECT unnest(range(lo, hi + 1, 10)) AS s FROM b)
+SELECT server_id, s AS win_start, s + 30 AS win_end, count(*) AS samples, avg(cpu_pct) AS avg_cpu,
+       avg(mem_pct) AS avg_mem, max(net_in) AS max_net_in, max(disk_io) AS max_disk_io
+FROM wts JOIN spine ON wts.second >= spine.s AND wts.second < spine.s + 30
+GROUP BY server_id, s
+"""
