@@ -73,3 +73,52 @@ def alerts_from_message_log(spark: SparkSession, root: str) -> DataFrame:
     """Both reports computed straight from the broker log."""
     msgs = read_messages(spark, root)
     return both_reports(landed_from_rows(landed_cpu_mem(msgs), landed_net_disk(msgs)))
+
+
+# Reference SQL (DuckDB, tables registered as views by name) ------------------
+
+def _reports_over(landed_ctes: str) -> str:
+    """Both reports over landed tables defined by ``landed_ctes`` (which shadow the stored ones)."""
+    return f"""
+WITH {landed_ctes},
+r1 AS ({cpu_mem.CPU_MEM_ALERTS_SQL}),
+r2 AS ({net_disk.NET_DISK_ALERTS_SQL})
+SELECT 'cpu_mem' AS report, server_id, window_start, window_end, avg_cpu AS measure_a, avg_mem AS measure_b, alert
+FROM r1
+UNION ALL
+SELECT 'net_disk', server_id, window_start, window_end, max_net_in, max_disk_io, alert FROM r2
+"""
+
+
+# Both reports from the wide table: every wide row lands once in each table,
+# with its trimmed, dated time and its measure as text (NaN as NULL).
+WIDE_TO_ALERT_REPORTS_SQL = _reports_over("""
+wt AS (SELECT '2026-03-02 ' || trim(ts, ' ' || chr(9)) AS stamp, server_id,
+              CASE WHEN isnan(cpu_pct) THEN NULL ELSE cpu_pct END::VARCHAR AS cpu_pct,
+              CASE WHEN isnan(mem_pct) THEN NULL ELSE mem_pct END::VARCHAR AS mem_pct,
+              CASE WHEN isnan(net_in) THEN NULL ELSE net_in END::VARCHAR AS net_in,
+              CASE WHEN isnan(disk_io) THEN NULL ELSE disk_io END::VARCHAR AS disk_io
+       FROM wide_samples),
+cpu_landed AS (SELECT stamp AS ts, server_id, cpu_pct FROM wt),
+mem_landed AS (SELECT stamp AS ts, server_id, mem_pct FROM wt),
+net_landed AS (SELECT stamp AS timestamp, server_id, 'net' AS metric, net_in AS value FROM wt),
+disk_landed AS (SELECT stamp AS timestamp, server_id, 'disk' AS metric, disk_io AS value FROM wt)""")
+
+# Both reports from the broker log, landed by the two landing rules.
+ALERTS_FROM_MESSAGE_LOG_SQL = _reports_over("""
+dm AS (SELECT DISTINCT topic, "partition", "offset", value FROM metric_messages),
+a AS (SELECT topic, decode(value) AS payload FROM dm),
+j AS (SELECT *, (CASE WHEN json_valid(payload) THEN payload END)::JSON AS j0 FROM a),
+o AS (SELECT topic, CASE WHEN json_type(j0) = 'OBJECT' THEN j0 END AS o FROM j),
+dec AS (SELECT topic, json_extract_string(o, '$.timestamp') AS event_time,
+               json_extract_string(o, '$.server_id') AS server_id, json_extract_string(o, '$.metric') AS metric,
+               json_exists(o, '$.metric') AS has_metric, json_extract_string(o, '$.value') AS value_text
+        FROM o WHERE o IS NOT NULL),
+cpu_landed AS (SELECT event_time AS ts, server_id, value_text AS cpu_pct FROM dec
+               WHERE topic IN ('topic-cpu', 'topic-mem') AND metric = 'cpu'),
+mem_landed AS (SELECT event_time AS ts, server_id, value_text AS mem_pct FROM dec
+               WHERE topic IN ('topic-cpu', 'topic-mem') AND metric = 'mem'),
+net_landed AS (SELECT event_time AS timestamp, server_id, metric, value_text AS value FROM dec
+               WHERE topic IN ('topic-net', 'topic-disk') AND has_metric AND metric = 'net'),
+disk_landed AS (SELECT event_time AS timestamp, server_id, metric, value_text AS value FROM dec
+                WHERE topic IN ('topic-net', 'topic-disk') AND has_metric AND metric IS DISTINCT FROM 'net')""")

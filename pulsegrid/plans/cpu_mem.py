@@ -277,3 +277,10 @@ SELECT (SELECT count(*) FROM cpu_landed) AS cpu_rows,
        (SELECT count(*) FROM r WHERE {_ALERT_SQL} <> '') AS alert_rows,
        (SELECT count(*) FROM p) = 0 AS is_empty
 """
+
+# Report 1 rows with epoch window bounds.
+REPORT1_EPOCH_SQL = f"""
+WITH {_PAIRS_SQL}, {_WINDOWS_SQL},
+r AS (SELECT server_id, s, {sql_round_exact('avg_cpu')} AS avg_cpu, {sql_round_exact('avg_mem')} AS avg_mem FROM w)
+SELECT server_id, s AS win_start, s + 30 AS win_end, avg_cpu, avg_mem, {_ALERT_SQL} AS alert FROM r
+"""

@@ -329,3 +329,11 @@ SELECT (SELECT count(*) FROM net_landed) AS net_rows,
        (SELECT count(*) FROM g WHERE {_ND_ALERT_SQL} IS NOT NULL) AS alert_rows,
        (SELECT count(*) FROM mt) = 0 AS is_empty
 """
+
+# Report 2 rows with epoch window bounds.
+REPORT2_EPOCH_SQL = f"""
+WITH {_MATCHED_SQL}, {_GRID_SQL}
+SELECT server_id, s AS win_start, s + 30 AS win_end,
+       {sql_round_display('mn')} AS max_net_in, {sql_round_display('md')} AS max_disk_io, {_ND_ALERT_SQL} AS alert
+FROM g
+"""
