@@ -243,7 +243,7 @@ def wide_sample_window_stats(spark: SparkSession, root: str, date_text: str = DE
 
 # Distinct broker messages with decoded payload fields (a NaN token is kept
 # as text and is not a decimal, so it decodes to a NULL value).
-_DECODED_SQL = f"""
+DECODED_MESSAGES_CTE = f"""
 dm AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM metric_messages),
 a AS (SELECT topic, "partition", "offset", "timestamp" AS broker_time, decode(value) AS payload, value AS raw FROM dm),
 j AS (SELECT *, (CASE WHEN json_valid(payload) THEN payload END)::JSON AS j0 FROM a),
@@ -260,7 +260,7 @@ dec AS (
 
 # Every distinct message decoded.
 DECODE_METRIC_MESSAGES_SQL = f"""
-WITH {_DECODED_SQL}
+WITH {DECODED_MESSAGES_CTE}
 SELECT topic, "partition" AS partition, "offset" AS offset, broker_time, decoded, event_time, server_id, metric,
        value_num, second
 FROM dec
@@ -268,7 +268,7 @@ FROM dec
 
 # Messages that cannot land, with the first applicable reason.
 MESSAGE_REJECTS_SQL = f"""
-WITH {_DECODED_SQL},
+WITH {DECODED_MESSAGES_CTE},
 r AS (SELECT *, CASE
         WHEN topic NOT IN ('topic-cpu', 'topic-mem', 'topic-net', 'topic-disk') THEN 'unknown_topic'
         WHEN NOT decoded THEN 'invalid_json'
@@ -280,7 +280,7 @@ SELECT topic, "partition" AS partition, "offset" AS offset, reason, payload FROM
 
 # Messages per topic and payload metric name.
 METRIC_NAME_CENSUS_SQL = f"""
-WITH {_DECODED_SQL}
+WITH {DECODED_MESSAGES_CTE}
 SELECT topic, metric, has_metric_key, count(*) AS messages, count(DISTINCT server_id) AS servers,
        coalesce(metric = substr(topic, 7), false) AS expected
 FROM dec WHERE decoded GROUP BY topic, metric, has_metric_key
@@ -300,7 +300,7 @@ FROM metric_messages GROUP BY topic, "partition"
 
 # Messages more than 60 seconds late.
 LATE_MESSAGES_SQL = f"""
-WITH {_DECODED_SQL},
+WITH {DECODED_MESSAGES_CTE},
 l AS (SELECT *, epoch_us(broker_time) / 1e6 - second AS lateness_seconds FROM dec WHERE decoded AND second IS NOT NULL)
 SELECT topic, "partition" AS partition, "offset" AS offset, server_id, metric, second AS event_second, broker_time,
        lateness_seconds
@@ -309,7 +309,7 @@ FROM l WHERE lateness_seconds > 60
 
 # Counts per server and metric across the wide table, the log and the landed tables.
 INGEST_RECONCILIATION_SQL = f"""
-WITH {_DECODED_SQL},
+WITH {DECODED_MESSAGES_CTE},
 metrics AS (SELECT unnest(['cpu', 'mem', 'net', 'disk']) AS metric),
 w AS (SELECT server_id, metric, count(*) AS n FROM wide_samples, metrics GROUP BY ALL),
 m AS (SELECT server_id, substr(topic, 7) AS metric, count(*) AS n FROM dec
