@@ -337,3 +337,13 @@ SELECT server_id, s AS win_start, s + 30 AS win_end,
        {sql_round_display('mn')} AS max_net_in, {sql_round_display('md')} AS max_disk_io, {_ND_ALERT_SQL} AS alert
 FROM g
 """
+
+# Report 2 over the publishing day of the sample fleet, with timestamp bounds.
+NET_DISK_ALERTS_BOUNDED_SQL = f"""
+WITH {_MATCHED_SQL.replace("spine AS (SELECT unnest(range(lo, hi + 1, 10)) AS s FROM b WHERE lo IS NOT NULL)",
+                           f"spine AS (SELECT unnest(range({DEFAULT_DAY_START}, {DEFAULT_DAY_START + 86400}, 10)) AS s)")},
+{_GRID_SQL}
+SELECT server_id, make_timestamp(s * 1000000) AS window_start, make_timestamp((s + 30) * 1000000) AS window_end,
+       {sql_round_display('mn')} AS max_net_in, {sql_round_display('md')} AS max_disk_io, {_ND_ALERT_SQL} AS alert
+FROM g ORDER BY server_id NULLS FIRST, s
+"""
