@@ -40,12 +40,16 @@ def covering_starts(t, size: int, slide: int, origin=0, first=None, last=None) -
     top = t - F.pmod(t - origin, F.lit(slide).cast("long"))
     low_edge = t - F.lit(size)
     bottom = low_edge - F.pmod(low_edge - origin, F.lit(slide).cast("long")) + F.lit(slide)
+    # greatest/least skip NULLs, so a NULL time or a NULL clip bound is tested explicitly:
+    # a missing bound means an empty window list.
+    ok = t.isNotNull()
     if first is not None:
         bottom = F.greatest(bottom, _long(first))
+        ok = ok & _long(first).isNotNull()
     if last is not None:
         top = F.least(top, _long(last))
-    # greatest/least skip NULLs, so test the time itself as well.
-    return F.when(t.isNotNull() & (bottom <= top), F.sequence(bottom, top, F.lit(slide).cast("long")))
+        ok = ok & _long(last).isNotNull()
+    return F.when(ok & (bottom <= top), F.sequence(bottom, top, F.lit(slide).cast("long")))
 
 
 def explode_windows(df: DataFrame, t: str, size: int, slide: int, origin=0,
