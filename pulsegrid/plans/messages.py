@@ -139,6 +139,23 @@ def reconciliation(wide: DataFrame, messages: DataFrame, landed: dict[str, DataF
     return total.withColumn("lost_or_extra", F.col("message_rows") - F.col("wide_rows"))
 
 
+def active_servers(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct servers per topic and event-time minute (HyperLogLog++).
+
+    The sketch is merged map-side, so a busy minute costs a fixed-size register
+    set rather than a set of ids; the estimate is capped by the exact message
+    count, which it can never exceed.
+    """
+    from pulsegrid.functions.labels import minute_of
+
+    log = decoded_log(messages).filter(F.col("decoded") & F.col("second").isNotNull()
+                                       & F.col("server_id").isNotNull())
+    agg = log.groupBy("topic", minute_of("second").alias("minute")).agg(
+        F.approx_count_distinct("server_id", rsd).alias("estimate"),
+        F.count(F.lit(1)).alias("messages"))
+    return agg.select("topic", "minute", F.least("estimate", "messages").alias("servers"), "messages")
+
+
 def collector_rows(wide: DataFrame) -> DataFrame:
     """Rows per (collector, server_id), with rows missing any measure."""
     missing = None
@@ -196,6 +213,11 @@ def ingest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return reconciliation(read_wide(spark, root), read_messages(spark, root), landed)
 
 
+def active_servers_per_minute_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate reporting servers per topic and minute over the whole log."""
+    return active_servers(read_messages(spark, root))
+
+
 def collector_census(spark: SparkSession, root: str) -> DataFrame:
     """Collector versions per server, with row counts."""
     return collector_rows(read_wide(spark, root))
