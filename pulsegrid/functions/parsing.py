@@ -22,14 +22,18 @@ def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def trim_white(c) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def trim_spaces_tabs(c) -> Column:
     """Remove surrounding spaces and tabs only, as agents pad their clock text."""
-    return F.regexp_replace(col_of(c), r"^[ \t]+|[ \t]+$", "")
+    return F.btrim(col_of(c), F.lit(" \t"))
 
 
 def parse_decimal(c) -> Column:

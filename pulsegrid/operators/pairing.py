@@ -68,16 +68,28 @@ def dedup_landed(landed: DataFrame, metric: str) -> DataFrame:
     return dedup_samples(typed_samples(landed, metric))
 
 
+def _dedup_by_second(landed: DataFrame, metric: str) -> DataFrame:
+    """``dedup_landed`` hash-partitioned on (server_id, second), the keys of the match join.
+
+    The second is a function of the time text, so grouping on (server, second,
+    time text) is the same reduction; partitioning on (server, second) first
+    lets the join that follows reuse the partitioning instead of shuffling
+    again.
+    """
+    typed = typed_samples(landed, metric).repartition("server_id", "second")
+    return typed.groupBy("server_id", "second", "time_text").agg(F.max("value").alias("value"))
+
+
 def match_net_disk(net: DataFrame, disk: DataFrame) -> DataFrame:
     """Full outer match of deduplicated net and disk samples on (server_id, second).
 
     Rows with a NULL server or an unparsable time never match and appear once
     each.  Output: server_id, second, net_in, disk_io.
     """
-    n = dedup_landed(net, "net").select(
+    n = _dedup_by_second(net, "net").select(
         F.col("server_id").alias("n_server"), F.col("second").alias("n_second"),
         F.col("value").alias("net_in"))
-    d = dedup_landed(disk, "disk").select(
+    d = _dedup_by_second(disk, "disk").select(
         F.col("server_id").alias("d_server"), F.col("second").alias("d_second"),
         F.col("value").alias("disk_io"))
     cond = (F.col("n_server") == F.col("d_server")) & (F.col("n_second") == F.col("d_second"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pulsegrid.plans import cpu_mem, net_disk
 from pulsegrid.plans.messages import DEFAULT_DATE, landed_cpu_mem, landed_net_disk, publish_messages
 from pulsegrid.operators.reshape import decode_messages, split_named_metrics, split_with_fallback
+from pulsegrid.session import materialize
 from pulsegrid.sources.report_sink import write_report
 from pulsegrid.sources.tables import read_messages, read_wide
 
@@ -46,6 +47,7 @@ def published_landing(wide: DataFrame, date_text: str = DEFAULT_DATE) -> dict[st
     decoded = decode_messages(msgs.select(
         "topic", F.lit(0).alias("partition"), F.lit(None).cast("long").alias("offset"),
         F.lit(None).cast("timestamp").alias("timestamp"), "value"))
+    decoded = materialize(decoded, "published-messages")
     cpu_mem_rows = split_named_metrics(decoded.filter(F.col("topic").isin("topic-cpu", "topic-mem")))
     net_disk_rows = split_with_fallback(decoded.filter(F.col("topic").isin("topic-net", "topic-disk")))
     return landed_from_rows(cpu_mem_rows, net_disk_rows)

@@ -29,6 +29,7 @@ from pulsegrid.operators.windows import (
     first_sample_spine,
     second_bounds,
 )
+from pulsegrid.session import materialize
 from pulsegrid.sources.tables import read_landed
 
 
@@ -53,13 +54,19 @@ def _per_second(pairs: DataFrame) -> DataFrame:
     )
 
 
-def window_averages(pairs: DataFrame, settings: CpuMemSettings = CpuMemSettings()) -> DataFrame:
+def per_second_pairs(pairs: DataFrame) -> DataFrame:
+    """Per-second pair totals, written once: both the bounds and the windows read them."""
+    return materialize(_per_second(pairs), "cpu-mem-per-second")
+
+
+def window_averages(pairs: DataFrame, settings: CpuMemSettings = CpuMemSettings(),
+                    per_second: DataFrame | None = None) -> DataFrame:
     """Unrounded averages per server and first-sample window.
 
     Output: server_id, win_start, win_end, pairs, cpu_count, mem_count,
     avg_cpu, avg_mem (averages of the single-precision values, in double).
     """
-    per_second = _per_second(pairs)
+    per_second = per_second_pairs(pairs) if per_second is None else per_second
     bounds = second_bounds(per_second)
     framed = per_second.crossJoin(F.broadcast(bounds))
     last = first_sample_last_start("lo", "hi", settings.slide)
@@ -67,7 +74,7 @@ def window_averages(pairs: DataFrame, settings: CpuMemSettings = CpuMemSettings(
         framed, "second", settings.size, settings.slide, origin=F.col("lo"),
         first=F.col("lo"), last=last,
         keep=["server_id", "pairs", "cpu_sum", "cpu_count", "mem_sum", "mem_count"])
-    agg = assigned.groupBy("server_id", "win_start", "win_end").agg(
+    agg = assigned.groupBy("server_id", "win_start").agg(
         F.sum("pairs").alias("pairs"),
         F.sum("cpu_count").alias("cpu_count"),
         F.sum("mem_count").alias("mem_count"),
@@ -75,15 +82,17 @@ def window_averages(pairs: DataFrame, settings: CpuMemSettings = CpuMemSettings(
         F.sum("mem_sum").alias("mem_sum"),
     )
     return agg.select(
-        "server_id", "win_start", "win_end", "pairs", "cpu_count", "mem_count",
+        "server_id", "win_start", (F.col("win_start") + F.lit(settings.size).cast("long")).alias("win_end"),
+        "pairs", "cpu_count", "mem_count",
         F.when(F.col("cpu_count") > 0, F.col("cpu_sum") / F.col("cpu_count")).alias("avg_cpu"),
         F.when(F.col("mem_count") > 0, F.col("mem_sum") / F.col("mem_count")).alias("avg_mem"),
     )
 
 
-def report_by_epoch(pairs: DataFrame, settings: CpuMemSettings = CpuMemSettings()) -> DataFrame:
+def report_by_epoch(pairs: DataFrame, settings: CpuMemSettings = CpuMemSettings(),
+                    per_second: DataFrame | None = None) -> DataFrame:
     """Rounded averages and alert per server and window, with epoch bounds."""
-    avgs = window_averages(pairs, settings)
+    avgs = window_averages(pairs, settings, per_second)
     rounded = avgs.select(
         "server_id", "win_start", "win_end",
         (half_up_cents("avg_cpu") / F.lit(100.0)).alias("avg_cpu"),
@@ -120,15 +129,16 @@ def cpu_mem_summary(cpu: DataFrame, mem: DataFrame,
                     settings: CpuMemSettings = CpuMemSettings()) -> DataFrame:
     """One-row run summary of report 1 (counts, range, windows, alerts)."""
     pairs = pair_cpu_mem(cpu, mem)
+    per_second = per_second_pairs(pairs)
     counts = cpu.agg(F.count(F.lit(1)).alias("cpu_rows")).crossJoin(
         mem.agg(F.count(F.lit(1)).alias("mem_rows")))
-    paired = pairs.agg(
-        F.count(F.lit(1)).alias("paired_rows"),
+    paired = per_second.agg(
+        F.coalesce(F.sum("pairs"), F.lit(0)).cast("long").alias("paired_rows"),
         F.min("second").alias("min_second"),
         F.max("second").alias("max_second"),
         F.countDistinct("server_id").alias("servers"),
     )
-    rep = report_by_epoch(pairs, settings).agg(
+    rep = report_by_epoch(pairs, settings, per_second).agg(
         F.count(F.lit(1)).alias("report_rows"),
         F.count(F.when(F.col("alert") != "", True)).alias("alert_rows"),
     )

@@ -33,6 +33,7 @@ from pulsegrid.operators.windows import (
     second_bounds,
     server_window_grid,
 )
+from pulsegrid.session import materialize
 from pulsegrid.sources.tables import read_landed
 
 
@@ -58,11 +59,15 @@ def window_peaks(matched: DataFrame, settings: NetDiskSettings = NetDiskSettings
     timed = matched.filter(F.col("second").isNotNull())
     assigned = explode_windows(timed, "second", settings.size, settings.slide,
                                keep=["server_id", "net_in", "disk_io"])
-    return assigned.groupBy("server_id", "win_start", "win_end").agg(
+    # Grouped on exactly the grid join keys, so the join reuses this partitioning.
+    agg = assigned.groupBy("server_id", "win_start").agg(
         F.count(F.lit(1)).alias("samples"),
         F.max("net_in").alias("max_net_in"),
         F.max("disk_io").alias("max_disk_io"),
     )
+    return agg.select("server_id", "win_start",
+                      (F.col("win_start") + F.lit(settings.size).cast("long")).alias("win_end"),
+                      "samples", "max_net_in", "max_disk_io")
 
 
 def _servers(matched: DataFrame) -> DataFrame:
@@ -82,10 +87,15 @@ def _grid_report(grid: DataFrame, peaks: DataFrame, settings: NetDiskSettings) -
     )
 
 
+def matched_once(net: DataFrame, disk: DataFrame) -> DataFrame:
+    """Matched samples, written once: the servers, the bounds and the peaks all read them."""
+    return materialize(match_net_disk(net, disk), "net-disk-matched")
+
+
 def report_by_epoch(net: DataFrame, disk: DataFrame,
-                    settings: NetDiskSettings = NetDiskSettings()) -> DataFrame:
+                    settings: NetDiskSettings = NetDiskSettings(), matched: DataFrame | None = None) -> DataFrame:
     """Report 2 rows with epoch window bounds, unordered."""
-    matched = match_net_disk(net, disk)
+    matched = matched_once(net, disk) if matched is None else matched
     a_bounds = aligned_bounds(second_bounds(matched), settings.slide)
     grid = server_window_grid(_servers(matched), a_bounds, settings.size, settings.slide)
     return _grid_report(grid, window_peaks(matched, settings), settings)
@@ -111,7 +121,7 @@ def net_disk_report_bounded(net: DataFrame, disk: DataFrame, from_second: int, t
     outside those windows do not count, and stray timestamps cannot stretch
     the grid.
     """
-    matched = match_net_disk(net, disk)
+    matched = matched_once(net, disk)
     spark = net.sparkSession
     a_bounds = spark.range(1).select(
         floor_to(F.lit(from_second).cast("long"), settings.slide).alias("a_lo"),
@@ -129,7 +139,7 @@ def net_disk_report_bounded(net: DataFrame, disk: DataFrame, from_second: int, t
 def net_disk_summary(net: DataFrame, disk: DataFrame,
                      settings: NetDiskSettings = NetDiskSettings()) -> DataFrame:
     """One-row run summary of report 2."""
-    matched = match_net_disk(net, disk)
+    matched = matched_once(net, disk)
     counts = (net.agg(F.count(F.lit(1)).alias("net_rows"))
               .crossJoin(disk.agg(F.count(F.lit(1)).alias("disk_rows")))
               .crossJoin(dedup_landed(net, "net").agg(F.count(F.lit(1)).alias("net_kept")))
@@ -141,7 +151,7 @@ def net_disk_summary(net: DataFrame, disk: DataFrame,
         (F.countDistinct("server_id")
          + F.max(F.col("server_id").isNull().cast("long"))).alias("servers"),
     )
-    rep = report_by_epoch(net, disk, settings).agg(
+    rep = report_by_epoch(net, disk, settings, matched).agg(
         F.count(F.lit(1)).alias("report_rows"),
         F.count("alert").alias("alert_rows"),
     )
@@ -215,7 +225,7 @@ def aligned_windows(spark: SparkSession, root: str,
 
 def net_disk_grid(spark: SparkSession, root: str) -> DataFrame:
     """Every server paired with every aligned window, with sample counts."""
-    return grid_sample_counts(matched_net_disk(spark, root))
+    return grid_sample_counts(matched_once(*_tables(spark, root)))
 
 
 def net_disk_sample_alerts(spark: SparkSession, root: str) -> DataFrame:

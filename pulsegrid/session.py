@@ -58,3 +58,18 @@ def shared_work_dir(spark: SparkSession) -> str:
 def fresh_work_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared work folder for one run of a job."""
     return f"{shared_work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as a Parquet table in the shared work folder and read it back.
+
+    Used for intermediates that several branches of a job read (for example
+    the paired samples that feed both the time bounds and the window
+    aggregate): they are computed once instead of once per branch, and the
+    written table cuts the lineage, so a lost executor does not send the job
+    back to the raw tables.
+    """
+    spark = df.sparkSession
+    path = fresh_work_path(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
