@@ -48,6 +48,29 @@ def pair_cpu_mem(cpu: DataFrame, mem: DataFrame) -> DataFrame:
     )
 
 
+def pair_totals(cpu: DataFrame, mem: DataFrame) -> DataFrame:
+    """Per (ts, server) totals of the cpu/mem pairs, without forming the pairs.
+
+    A key with ``a`` cpu rows and ``b`` mem rows forms ``a*b`` pairs whose cpu
+    values sum to ``b * sum(cpu)`` (and mem values to ``a * sum(mem)``).  Each
+    side is aggregated per key first (map-side partial aggregation combines a
+    server's repeated samples before the shuffle), and the join then matches
+    one row per key on each side, reusing the aggregates' partitioning.
+    Output: server_id, ts, second, pairs, cpu_sum, cpu_count, mem_sum, mem_count.
+    """
+    c = cpu.select("ts", "server_id", parse_single("cpu_pct").cast("double").alias("v")).groupBy(
+        "ts", "server_id").agg(F.count(F.lit(1)).alias("a"), F.sum("v").alias("cs"), F.count("v").alias("cc"))
+    m = mem.select("ts", "server_id", parse_single("mem_pct").cast("double").alias("v")).groupBy(
+        "ts", "server_id").agg(F.count(F.lit(1)).alias("b"), F.sum("v").alias("ms"), F.count("v").alias("mc"))
+    j = c.join(m, ["ts", "server_id"], "inner")
+    return j.select(
+        "server_id", "ts", parse_epoch_second("ts").alias("second"),
+        (F.col("a") * F.col("b")).alias("pairs"),
+        (F.col("b") * F.col("cs")).alias("cpu_sum"), (F.col("b") * F.col("cc")).alias("cpu_count"),
+        (F.col("a") * F.col("ms")).alias("mem_sum"), (F.col("a") * F.col("mc")).alias("mem_count"),
+    )
+
+
 def dedup_samples(samples: DataFrame) -> DataFrame:
     """One row per (table_name, time_text, server_id), NULL equal to NULL.
 
@@ -68,33 +91,44 @@ def dedup_landed(landed: DataFrame, metric: str) -> DataFrame:
     return dedup_samples(typed_samples(landed, metric))
 
 
-def _dedup_by_second(landed: DataFrame, metric: str) -> DataFrame:
-    """``dedup_landed`` hash-partitioned on (server_id, second), the keys of the match join.
+def _dedup_timed(typed: DataFrame) -> DataFrame:
+    """Deduplicated timed samples, hash-partitioned on (server_id, second), the match-join keys.
 
     The second is a function of the time text, so grouping on (server, second,
     time text) is the same reduction; partitioning on (server, second) first
     lets the join that follows reuse the partitioning instead of shuffling
-    again.
+    again, and spreads a busy server over partitions by its seconds.
     """
-    typed = typed_samples(landed, metric).repartition("server_id", "second")
-    return typed.groupBy("server_id", "second", "time_text").agg(F.max("value").alias("value"))
+    timed = typed.filter(F.col("second").isNotNull()).repartition("server_id", "second")
+    return timed.groupBy("server_id", "second", "time_text").agg(F.max("value").alias("value"))
 
 
 def match_net_disk(net: DataFrame, disk: DataFrame) -> DataFrame:
     """Full outer match of deduplicated net and disk samples on (server_id, second).
 
     Rows with a NULL server or an unparsable time never match and appear once
-    each.  Output: server_id, second, net_in, disk_io.
+    each.  Untimed rows are deduplicated on their own (a plain aggregate with
+    map-side combining) and added unmatched, so they never gather in one join
+    partition.  Output: server_id, second, net_in, disk_io.
     """
-    n = _dedup_by_second(net, "net").select(
+    tn, td = typed_samples(net, "net"), typed_samples(disk, "disk")
+    n = _dedup_timed(tn).select(
         F.col("server_id").alias("n_server"), F.col("second").alias("n_second"),
         F.col("value").alias("net_in"))
-    d = _dedup_by_second(disk, "disk").select(
+    d = _dedup_timed(td).select(
         F.col("server_id").alias("d_server"), F.col("second").alias("d_second"),
         F.col("value").alias("disk_io"))
     cond = (F.col("n_server") == F.col("d_server")) & (F.col("n_second") == F.col("d_second"))
-    return n.join(d, cond, "full").select(
+    timed = n.join(d, cond, "full").select(
         F.coalesce("n_server", "d_server").alias("server_id"),
         F.coalesce("n_second", "d_second").alias("second"),
         "net_in", "disk_io",
     )
+    null_second = F.lit(None).cast("long").alias("second")
+    untimed_net = (tn.filter(F.col("second").isNull()).groupBy("time_text", "server_id")
+                   .agg(F.max("value").alias("net_in"))
+                   .select("server_id", null_second, "net_in", F.lit(None).cast("double").alias("disk_io")))
+    untimed_disk = (td.filter(F.col("second").isNull()).groupBy("time_text", "server_id")
+                    .agg(F.max("value").alias("disk_io"))
+                    .select("server_id", null_second, F.lit(None).cast("double").alias("net_in"), "disk_io"))
+    return timed.unionByName(untimed_net).unionByName(untimed_disk)

@@ -22,7 +22,7 @@ from pulsegrid.functions.labels import as_timestamp, clock_label
 from pulsegrid.functions.rounding import half_up_cents
 from pulsegrid.functions.sql_text import sql_clock, sql_round_exact, sql_second, sql_single, sql_ts
 from pulsegrid.operators.alerts import CpuMemLimits, cpu_mem_alert
-from pulsegrid.operators.pairing import pair_cpu_mem
+from pulsegrid.operators.pairing import pair_cpu_mem, pair_totals
 from pulsegrid.operators.windows import (
     explode_windows,
     first_sample_last_start,
@@ -42,31 +42,17 @@ class CpuMemSettings:
     limits: CpuMemLimits = field(default_factory=CpuMemLimits)
 
 
-def _per_second(pairs: DataFrame) -> DataFrame:
-    """Partial sums per (ts, server): grouping on the join keys needs no new shuffle."""
-    return pairs.groupBy("ts", "server_id").agg(
-        F.first("second").alias("second"),
-        F.count(F.lit(1)).alias("pairs"),
-        F.sum(F.col("cpu_pct").cast("double")).alias("cpu_sum"),
-        F.count("cpu_pct").alias("cpu_count"),
-        F.sum(F.col("mem_pct").cast("double")).alias("mem_sum"),
-        F.count("mem_pct").alias("mem_count"),
-    )
-
+def per_second_pairs(cpu: DataFrame, mem: DataFrame) -> DataFrame:
+    """Per-key pair totals, written once: both the bounds and the windows read them."""
+    return materialize(pair_totals(cpu, mem), "cpu-mem-per-second")
 
-def per_second_pairs(pairs: DataFrame) -> DataFrame:
-    """Per-second pair totals, written once: both the bounds and the windows read them."""
-    return materialize(_per_second(pairs), "cpu-mem-per-second")
 
-
-def window_averages(pairs: DataFrame, settings: CpuMemSettings = CpuMemSettings(),
-                    per_second: DataFrame | None = None) -> DataFrame:
-    """Unrounded averages per server and first-sample window.
+def window_averages(per_second: DataFrame, settings: CpuMemSettings = CpuMemSettings()) -> DataFrame:
+    """Unrounded averages per server and first-sample window, from per-key pair totals.
 
     Output: server_id, win_start, win_end, pairs, cpu_count, mem_count,
     avg_cpu, avg_mem (averages of the single-precision values, in double).
     """
-    per_second = per_second_pairs(pairs) if per_second is None else per_second
     bounds = second_bounds(per_second)
     framed = per_second.crossJoin(F.broadcast(bounds))
     last = first_sample_last_start("lo", "hi", settings.slide)
@@ -89,10 +75,11 @@ def window_averages(pairs: DataFrame, settings: CpuMemSettings = CpuMemSettings(
     )
 
 
-def report_by_epoch(pairs: DataFrame, settings: CpuMemSettings = CpuMemSettings(),
+def report_by_epoch(cpu: DataFrame, mem: DataFrame, settings: CpuMemSettings = CpuMemSettings(),
                     per_second: DataFrame | None = None) -> DataFrame:
     """Rounded averages and alert per server and window, with epoch bounds."""
-    avgs = window_averages(pairs, settings, per_second)
+    per_second = per_second_pairs(cpu, mem) if per_second is None else per_second
+    avgs = window_averages(per_second, settings)
     rounded = avgs.select(
         "server_id", "win_start", "win_end",
         (half_up_cents("avg_cpu") / F.lit(100.0)).alias("avg_cpu"),
@@ -104,7 +91,7 @@ def report_by_epoch(pairs: DataFrame, settings: CpuMemSettings = CpuMemSettings(
 def cpu_mem_report(cpu: DataFrame, mem: DataFrame,
                    settings: CpuMemSettings = CpuMemSettings()) -> DataFrame:
     """Report 1 with clock labels, ordered by server_id then window_start text."""
-    rep = report_by_epoch(pair_cpu_mem(cpu, mem), settings)
+    rep = report_by_epoch(cpu, mem, settings)
     return rep.select(
         "server_id",
         clock_label("win_start").alias("window_start"),
@@ -116,7 +103,7 @@ def cpu_mem_report(cpu: DataFrame, mem: DataFrame,
 def cpu_mem_report_dated(cpu: DataFrame, mem: DataFrame,
                          settings: CpuMemSettings = CpuMemSettings()) -> DataFrame:
     """Report 1 with UTC timestamps as window bounds, so days never merge."""
-    rep = report_by_epoch(pair_cpu_mem(cpu, mem), settings)
+    rep = report_by_epoch(cpu, mem, settings)
     return rep.select(
         "server_id",
         as_timestamp("win_start").alias("window_start"),
@@ -128,8 +115,7 @@ def cpu_mem_report_dated(cpu: DataFrame, mem: DataFrame,
 def cpu_mem_summary(cpu: DataFrame, mem: DataFrame,
                     settings: CpuMemSettings = CpuMemSettings()) -> DataFrame:
     """One-row run summary of report 1 (counts, range, windows, alerts)."""
-    pairs = pair_cpu_mem(cpu, mem)
-    per_second = per_second_pairs(pairs)
+    per_second = per_second_pairs(cpu, mem)
     counts = cpu.agg(F.count(F.lit(1)).alias("cpu_rows")).crossJoin(
         mem.agg(F.count(F.lit(1)).alias("mem_rows")))
     paired = per_second.agg(
@@ -138,7 +124,7 @@ def cpu_mem_summary(cpu: DataFrame, mem: DataFrame,
         F.max("second").alias("max_second"),
         F.countDistinct("server_id").alias("servers"),
     )
-    rep = report_by_epoch(pairs, settings, per_second).agg(
+    rep = report_by_epoch(cpu, mem, settings, per_second).agg(
         F.count(F.lit(1)).alias("report_rows"),
         F.count(F.when(F.col("alert") != "", True)).alias("alert_rows"),
     )
@@ -178,8 +164,7 @@ def cpu_mem_alerts_dated(spark: SparkSession, root: str) -> DataFrame:
 
 def cpu_mem_window_averages(spark: SparkSession, root: str) -> DataFrame:
     """Unrounded window averages with pair and value counts."""
-    pairs = pair_cpu_mem(read_landed(spark, root, "cpu"), read_landed(spark, root, "mem"))
-    return window_averages(pairs)
+    return window_averages(per_second_pairs(read_landed(spark, root, "cpu"), read_landed(spark, root, "mem")))
 
 
 def cpu_mem_run_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -195,8 +180,8 @@ def paired_cpu_mem(spark: SparkSession, root: str) -> DataFrame:
 def first_sample_windows(spark: SparkSession, root: str,
                          settings: CpuMemSettings = CpuMemSettings()) -> DataFrame:
     """The window list of report 1."""
-    pairs = paired_cpu_mem(spark, root)
-    return first_sample_spine(second_bounds(pairs), settings.size, settings.slide)
+    totals = pair_totals(read_landed(spark, root, "cpu"), read_landed(spark, root, "mem"))
+    return first_sample_spine(second_bounds(totals), settings.size, settings.slide)
 
 
 def cpu_mem_sample_alerts(spark: SparkSession, root: str) -> DataFrame:

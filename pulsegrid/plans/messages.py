@@ -37,9 +37,17 @@ def publish_messages(wide: DataFrame, date_text: str = DEFAULT_DATE) -> DataFram
     return route_topics(unpivot_metrics(wide, date_text))
 
 
-def decoded_log(messages: DataFrame) -> DataFrame:
-    """Distinct broker messages with decoded fields."""
-    return decode_messages(distinct_messages(messages))
+def decoded_log(messages: DataFrame, keep_payload: bool = False) -> DataFrame:
+    """Distinct broker messages with decoded fields.
+
+    Records of one position are exact copies, so the payload is decoded first
+    and the deduplication shuffles the narrow decoded columns, not the raw
+    payload text (kept only when ``keep_payload`` is set).
+    """
+    decoded = decode_messages(messages)
+    if not keep_payload:
+        decoded = decoded.drop("payload")
+    return distinct_messages(decoded)
 
 
 def landed_cpu_mem(messages: DataFrame) -> DataFrame:
@@ -55,10 +63,15 @@ def landed_net_disk(messages: DataFrame) -> DataFrame:
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
-    """Messages that cannot land, with the first reason that applies."""
-    flagged = reject_reason(decoded_log(messages))
-    return flagged.filter(F.col("reason").isNotNull()).select(
+    """Messages that cannot land, with the first reason that applies.
+
+    Rejects are found before deduplication (copies share their reason), so
+    only the few rejected records are shuffled with their payload text.
+    """
+    flagged = reject_reason(decode_messages(messages))
+    rejected = flagged.filter(F.col("reason").isNotNull()).select(
         "topic", "partition", "offset", "reason", "payload")
+    return distinct_messages(rejected)
 
 
 def metric_names(messages: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 
 from pulsegrid.plans.cpu_mem import cpu_mem_report, cpu_mem_summary, report_by_epoch as r1_epoch
 from pulsegrid.plans.net_disk import net_disk_report, net_disk_report_bounded, net_disk_summary
-from pulsegrid.operators.pairing import pair_cpu_mem
 
 BASE = 1772409600  # 2026-03-02 00:00:00 UTC
 
@@ -32,7 +31,7 @@ def starts(df):
 def test_first_sample_windows_start_at_the_first_pair(spark):
     rows = [(ts(s), "a", "50") for s in (103, 108, 113, 118, 123)]
     cpu, mem = cpu_mem_frames(spark, rows, rows)
-    assert starts(r1_epoch(pair_cpu_mem(cpu, mem))) == [103, 113]
+    assert starts(r1_epoch(cpu, mem)) == [103, 113]
 
 
 def test_aligned_windows_start_at_multiples_of_ten(spark):
@@ -45,7 +44,7 @@ def test_aligned_windows_start_at_multiples_of_ten(spark):
 def test_gap_gives_zero_rows_only_in_report_two(spark):
     cpu, mem = cpu_mem_frames(spark, [(ts(100), "a", "50"), (ts(160), "a", "50")],
                               [(ts(100), "a", "50"), (ts(160), "a", "50")])
-    assert starts(r1_epoch(pair_cpu_mem(cpu, mem))) == [100, 140, 150]
+    assert starts(r1_epoch(cpu, mem)) == [100, 140, 150]
     net, disk = net_disk_frames(spark, [(ts(100), "a", "net", "5"), (ts(160), "a", "net", "5")], [])
     rep = net_disk_report(net, disk).collect()
     assert len(rep) == 7
@@ -63,7 +62,7 @@ def test_one_second_only(spark):
 def test_duplicates_weight_the_mean(spark):
     cpu, mem = cpu_mem_frames(spark, [(ts(100), "a", "10"), (ts(100), "a", "10"), (ts(105), "a", "40")],
                               [(ts(100), "a", "50"), (ts(105), "a", "50")])
-    rows = r1_epoch(pair_cpu_mem(cpu, mem)).collect()
+    rows = r1_epoch(cpu, mem).collect()
     assert rows[0].avg_cpu == 20.0
 
 
