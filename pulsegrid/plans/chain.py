@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.plans import cpu_mem, net_disk
-from pulsegrid.plans.messages import DEFAULT_DATE, landed_cpu_mem, landed_net_disk, publish_messages
+from pulsegrid.plans.messages import DEFAULT_DATE, decoded_log, publish_messages
 from pulsegrid.operators.reshape import decode_messages, split_named_metrics, split_with_fallback
 from pulsegrid.session import materialize
 from pulsegrid.sources.report_sink import write_report
@@ -72,9 +72,15 @@ def wide_to_alert_reports(spark: SparkSession, root: str, date_text: str = DEFAU
 
 
 def alerts_from_message_log(spark: SparkSession, root: str) -> DataFrame:
-    """Both reports computed straight from the broker log."""
-    msgs = read_messages(spark, root)
-    return both_reports(landed_from_rows(landed_cpu_mem(msgs), landed_net_disk(msgs)))
+    """Both reports computed straight from the broker log.
+
+    The log is decoded and deduplicated once and written to the shared work
+    folder; the four tables are split from that copy.
+    """
+    log = materialize(decoded_log(read_messages(spark, root)), "decoded-log")
+    cpu_mem_rows = split_named_metrics(log.filter(F.col("topic").isin("topic-cpu", "topic-mem")))
+    net_disk_rows = split_with_fallback(log.filter(F.col("topic").isin("topic-net", "topic-disk")))
+    return both_reports(landed_from_rows(cpu_mem_rows, net_disk_rows))
 
 
 # Reference SQL (DuckDB, tables registered as views by name) ------------------
