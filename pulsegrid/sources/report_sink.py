@@ -27,7 +27,9 @@ def write_report(report: DataFrame, path: str, single_file: bool = True, fmt: st
         out = out.coalesce(1)
     writer = out.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        # Server ids are written exactly, surrounding spaces included.
+        (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(path))
     else:
         writer.format(fmt).save(path)
     return int(obs.get.get("rows", 0))
