@@ -129,17 +129,27 @@ def shared_ids(cpu_samples: DataFrame) -> DataFrame:
     return agg.withColumn("shared", F.col("conflicting_seconds") > F.col("seconds") * F.lit(0.01))
 
 
-def gaps(cpu_samples: DataFrame, limit: int = 15) -> DataFrame:
+def gaps(cpu_samples: DataFrame, limit: int = 15, bucket_seconds: int = 86400) -> DataFrame:
     """Stretches longer than ``limit`` seconds between consecutive distinct seconds of a server.
 
-    Seconds are reduced to distinct values first, so one server contributes
-    at most one row per second to the ordered window.
+    Seconds are reduced to distinct values first (a server then holds at most
+    one row per second), and ordered within (server, day) windows, so no task
+    holds more than a day of one server.  Gaps that cross a day boundary come
+    from a per-day summary (first and last second of each server-day), which
+    is ordered per server and is small.
     """
     seconds = (cpu_samples.filter(F.col("server_id").isNotNull() & F.col("second").isNotNull())
-               .select("server_id", "second").distinct())
-    w = Window.partitionBy("server_id").orderBy("second")
-    nxt = seconds.withColumn("next_second", F.lead("second").over(w))
-    return nxt.filter((F.col("next_second") - F.col("second")) > F.lit(limit)).select(
+               .select("server_id", "second").distinct()
+               .withColumn("bucket", F.floor(F.col("second") / F.lit(bucket_seconds))))
+    within = Window.partitionBy("server_id", "bucket").orderBy("second")
+    inner = seconds.select("server_id", "second", F.lead("second").over(within).alias("next_second"))
+    days = seconds.groupBy("server_id", "bucket").agg(F.min("second").alias("first"),
+                                                      F.max("second").alias("last"))
+    across = days.select("server_id", F.col("last").alias("second"),
+                         F.lead("first").over(Window.partitionBy("server_id").orderBy("bucket"))
+                         .alias("next_second"))
+    pairs = inner.unionByName(across).filter(F.col("next_second").isNotNull())
+    return pairs.filter((F.col("next_second") - F.col("second")) > F.lit(limit)).select(
         "server_id", F.col("second").alias("gap_start"), F.col("next_second").alias("gap_end"),
         (F.col("next_second") - F.col("second")).alias("gap_seconds"))
 

@@ -185,6 +185,21 @@ def grid_sample_counts(matched: DataFrame, settings: NetDiskSettings = NetDiskSe
         "server_id", "win_start", "win_end", F.coalesce("samples", F.lit(0)).cast("long").alias("samples"))
 
 
+def write_net_disk_report(net: DataFrame, disk: DataFrame, path: str, single_file: bool = True,
+                          settings: NetDiskSettings = NetDiskSettings()) -> int:
+    """Overwrite ``path`` with report 2 (ordered, headered CSV) and return its row count.
+
+    When no sample reached the report, the empty report is still written (so
+    readers never see a stale one) and ``EmptyInputError`` is raised.
+    """
+    from pulsegrid.sources.report_sink import write_report
+
+    rows = write_report(net_disk_report(net, disk, settings), path, single_file)
+    if rows == 0:
+        raise EmptyInputError(f"no net or disk sample reached the report written to {path}")
+    return rows
+
+
 # Jobs over a folder of tables ------------------------------------------------
 
 def _tables(spark: SparkSession, root: str):

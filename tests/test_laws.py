@@ -175,3 +175,43 @@ def test_clusters_give_one_row_per_server(spark, data_dir):
     assert len(ids) == len(set(ids)) and None not in ids
     assert {r.cluster for r in out} <= {0, 1, 2}
     assert read_wide(spark, folder) is not None and pd is not None
+
+
+def test_gaps_cross_day_boundaries(spark):
+    from pulsegrid.plans.landed import gaps
+    base = 1772409600
+    seconds = [base + s for s in (0, 5, 40, 86395, 86400 + 30, 86400 + 35, 3 * 86400)]
+    rows = [("cpu", "t", "a", "v", 1.0, s) for s in seconds] + [("cpu", "t", "a", "v", 1.0, seconds[1])]
+    df = spark.createDataFrame(rows, "table_name string, time_text string, server_id string, value_text string, "
+                                     "value double, second long")
+    got = sorted((r.gap_start - base, r.gap_end - base) for r in gaps(df, 15, bucket_seconds=86400).collect())
+    want = [(a - base, b - base) for a, b in zip(seconds, seconds[1:]) if b - a > 15]
+    assert got == want
+
+
+def test_empty_report_two_is_written_then_reported(spark):
+    import pytest
+    from pulsegrid.plans.net_disk import EmptyInputError, write_net_disk_report
+    schema = "timestamp string, server_id string, metric string, value string"
+    empty = spark.createDataFrame([], schema)
+    out = tempfile.mkdtemp(prefix="pulsegrid-empty-") + "/report"
+    with pytest.raises(EmptyInputError):
+        write_net_disk_report(empty, empty, out)
+    part = [f for f in os.listdir(out) if f.startswith("part-")]
+    assert len(part) <= 1
+    if part:
+        assert open(f"{out}/{part[0]}").read().strip() in ("", "server_id,window_start,window_end,"
+                                                                "max_net_in,max_disk_io,alert")
+
+
+def test_whole_chain_writes_tables_and_reports(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    out = tempfile.mkdtemp(prefix="pulsegrid-chain-")
+    chain.write_chain(spark, folder, out)
+    for name in ("cpu", "mem", "net", "disk"):
+        assert spark.read.parquet(f"{out}/{name}_landed").count() == read_wide(spark, folder).count()
+    reports = chain.wide_to_alert_reports(spark, folder)
+    r1 = spark.read.option("header", True).csv(f"{out}/cpu_mem_report")
+    r2 = spark.read.option("header", True).csv(f"{out}/net_disk_report")
+    assert r1.count() == reports.filter("report = 'cpu_mem'").count()
+    assert r2.count() == reports.filter("report = 'net_disk'").count()
