@@ -223,25 +223,70 @@ def zscores(dedup: DataFrame, limit: float = 3.0) -> DataFrame:
 
 
 EWMA_SCHEMA = "metric string, server_id string, time_text string, second bigint, value double, smoothed double"
+_SUMMARY_SCHEMA = ("metric string, server_id string, bucket bigint, local_end double, decay_end double, "
+                   "first_value double")
+_CARRY_SCHEMA = "metric string, server_id string, bucket bigint, carry double, first_bucket boolean"
 
 
-def ewma(dedup: DataFrame, alpha: float = 0.3) -> DataFrame:
+def ewma(dedup: DataFrame, alpha: float = 0.3, bucket_seconds: int = 86400) -> DataFrame:
     """Exponentially smoothed series per metric and server, ordered by second then time text.
 
     ``s1 = x1`` and ``s_k = alpha*x_k + (1-alpha)*s_(k-1)``.  The recurrence is
-    sequential, so each (metric, server) series is smoothed by one Arrow-batched
-    pandas call; after deduplication a series holds at most one row per second.
+    linear, so it runs as a scan over bounded groups instead of one group per
+    whole series:
+
+    1. each (metric, server, day) is summarised by one Arrow-batched pandas
+       call: its smoothing started from zero at the day's end (``local_end``)
+       and the decay ``(1-alpha)^n`` of its ``n`` samples;
+    2. the value carried into each day follows from those one-row summaries,
+       ``carry_d = local_end_(d-1) + decay_end_(d-1) * carry_(d-1)``;
+    3. each day is smoothed sequentially from its carry (the first day from
+       its first value).
     """
     rows = dedup.filter(F.col("second").isNotNull() & F.col("value").isNotNull()
                         & F.col("server_id").isNotNull()).select(
-        F.col("table_name").alias("metric"), "server_id", "time_text", "second", "value")
-
-    def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["second", "time_text"], kind="mergesort")
-        pdf["smoothed"] = pdf["value"].ewm(alpha=alpha, adjust=False).mean()
+        F.col("table_name").alias("metric"), "server_id",
+        F.floor(F.col("second") / F.lit(bucket_seconds)).cast("long").alias("bucket"),
+        "time_text", "second", "value")
+    keys = ["metric", "server_id", "bucket"]
+
+    def ordered(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pdf.sort_values(["second", "time_text"], kind="mergesort").reset_index(drop=True)
+
+    def summarise_day(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = ordered(pdf)
+        x = pd.concat([pd.Series([0.0]), pdf["value"].astype("float64")], ignore_index=True)
+        local_end = float(x.ewm(alpha=alpha, adjust=False).mean().iloc[-1])
+        return pd.DataFrame({"metric": [pdf["metric"].iloc[0]], "server_id": [pdf["server_id"].iloc[0]],
+                             "bucket": [int(pdf["bucket"].iloc[0])], "local_end": [local_end],
+                             "decay_end": [(1.0 - alpha) ** len(pdf)],
+                             "first_value": [float(pdf["value"].iloc[0])]})
+
+    def carry_days(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("bucket").reset_index(drop=True)
+        carry = float(pdf["first_value"].iloc[0])
+        carries = []
+        for local_end, decay_end in zip(pdf["local_end"], pdf["decay_end"]):
+            carries.append(carry)
+            carry = float(local_end) + float(decay_end) * carry
+        pdf["carry"] = carries
+        pdf["first_bucket"] = [True] + [False] * (len(pdf) - 1)
+        return pdf[["metric", "server_id", "bucket", "carry", "first_bucket"]]
+
+    def smooth_day(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = ordered(pdf)
+        values = pdf["value"].astype("float64")
+        if bool(pdf["first_bucket"].iloc[0]):
+            smoothed = values.ewm(alpha=alpha, adjust=False).mean()
+        else:
+            seeded = pd.concat([pd.Series([float(pdf["carry"].iloc[0])]), values], ignore_index=True)
+            smoothed = seeded.ewm(alpha=alpha, adjust=False).mean().iloc[1:].reset_index(drop=True)
+        pdf["smoothed"] = smoothed.to_numpy()
         return pdf[["metric", "server_id", "time_text", "second", "value", "smoothed"]]
 
-    return rows.groupBy("metric", "server_id").applyInPandas(smooth, EWMA_SCHEMA)
+    summary = rows.groupBy(*keys).applyInPandas(summarise_day, _SUMMARY_SCHEMA)
+    carries = summary.groupBy("metric", "server_id").applyInPandas(carry_days, _CARRY_SCHEMA)
+    return rows.join(carries, keys).groupBy(*keys).applyInPandas(smooth_day, EWMA_SCHEMA)
 
 
 def learned_limit_alerts(dedup: DataFrame, split_second: int = DEFAULT_SPLIT_SECOND,

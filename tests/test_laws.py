@@ -215,3 +215,20 @@ def test_whole_chain_writes_tables_and_reports(spark, data_dir):
     r2 = spark.read.option("header", True).csv(f"{out}/net_disk_report")
     assert r1.count() == reports.filter("report = 'cpu_mem'").count()
     assert r2.count() == reports.filter("report = 'net_disk'").count()
+
+
+def test_ewma_carries_across_days(spark):
+    base = 1772409600
+    rows = []
+    vals = [5.0, 80.0, -1.0, 33.3, 12.5, 99.9, 0.0, 47.0]
+    secs = [0, 10, 86390, 86400 + 5, 86400 + 6, 5 * 86400, 5 * 86400 + 1, 9 * 86400]
+    for s, v in zip(secs, vals):
+        rows.append(("net", f"t{s:09d}", "a", base + s, v, 1))
+    df = spark.createDataFrame(rows, "table_name string, time_text string, server_id string, second long, "
+                                     "value double, rows long")
+    got = [r.smoothed for r in landed.ewma(df).orderBy("second").collect()]
+    s, want = None, []
+    for v in vals:
+        s = v if s is None else 0.3 * v + 0.7 * s
+        want.append(s)
+    assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for a, b in zip(got, want))
