@@ -76,9 +76,9 @@ def first_sample_last_start(lo, hi, slide: int) -> Column:
 def first_sample_spine(bounds: DataFrame, size: int, slide: int) -> DataFrame:
     """Starts lo, lo+slide, ... below hi (no leading partial windows)."""
     last = first_sample_last_start("lo", "hi", slide)
-    starts = F.when(last.isNotNull(), F.sequence(F.col("lo"), last, F.lit(slide).cast("long")))
-    return bounds.select(F.explode(starts).alias("win_start")).select(
-        "win_start", (F.col("win_start") + F.lit(size).cast("long")).alias("win_end"))
+    frame = bounds.select(F.col("lo").alias("a_lo"), F.coalesce(last, F.col("lo") - F.lit(1)).alias("a_hi"))
+    starts = _chunked_starts(frame, slide, with_keys=[])
+    return starts.select("win_start", (F.col("win_start") + F.lit(size).cast("long")).alias("win_end"))
 
 
 def aligned_bounds(bounds: DataFrame, slide: int) -> DataFrame:
@@ -101,8 +101,8 @@ def _chunked_starts(frame: DataFrame, slide: int, with_keys: list[str]) -> DataF
         *with_keys, "a_lo", "a_hi",
         F.explode(F.when(F.col("a_lo") <= F.col("a_hi"),
                          F.sequence(F.lit(0).cast("long"), n_chunks))).alias("chunk"))
-    if with_keys:
-        chunked = chunked.repartition(*with_keys, "chunk")
+    # Spread the chunks over tasks, so a long range is generated in parallel.
+    chunked = chunked.repartition(*with_keys, "chunk")
     c_lo = F.col("a_lo") + F.col("chunk") * F.lit(span)
     c_hi = F.least(F.col("a_hi"), c_lo + F.lit(span - slide))
     return chunked.select(*with_keys, F.explode(
