@@ -232,3 +232,16 @@ def test_ewma_carries_across_days(spark):
         s = v if s is None else 0.3 * v + 0.7 * s
         want.append(s)
     assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for a, b in zip(got, want))
+
+
+def test_incidents_do_not_depend_on_the_day_split(spark, data_dir):
+    from pulsegrid.plans import alert_views
+    from pulsegrid.plans.cpu_mem import report_by_epoch as r1
+    from pulsegrid.plans.net_disk import report_by_epoch as r2
+    folder = f"{data_dir}/odd"
+    rep1 = r1(read_landed(spark, folder, "cpu"), read_landed(spark, folder, "mem"))
+    rep2 = r2(read_landed(spark, folder, "net"), read_landed(spark, folder, "disk"))
+    for fn, rep in ((alert_views.incidents_report1, rep1), (alert_views.incidents_report2, rep2)):
+        whole = _rows(fn(rep))
+        # Splitting the day into 70-second buckets forces many runs across bucket edges.
+        assert _rows(fn(rep, bucket_seconds=70)) == whole and sum(whole.values()) > 0
