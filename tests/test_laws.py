@@ -245,3 +245,32 @@ def test_incidents_do_not_depend_on_the_day_split(spark, data_dir):
         whole = _rows(fn(rep))
         # Splitting the day into 70-second buckets forces many runs across bucket edges.
         assert _rows(fn(rep, bucket_seconds=70)) == whole and sum(whole.values()) > 0
+
+
+def test_watermarked_continuous_peaks_drop_only_late_messages(spark, data_dir):
+    from pulsegrid.streaming import continuous as C
+    from pulsegrid.streaming.sources import drain
+    folder = f"{data_dir}/sf0.001"
+    work = tempfile.mkdtemp(prefix="pulsegrid-wm-")
+    peaks = C.net_disk_window_peaks(C.net_disk_samples(message_stream(spark, folder), watermark="1 hour"))
+    drain(C.start_changelog(peaks, f"{work}/log", f"{work}/chk"))
+    bounded = _rows(C.latest_versions(spark, f"{work}/log", ["server_id", "window_start"]))
+    peaks2 = C.net_disk_window_peaks(C.net_disk_samples(message_stream(spark, folder)))
+    drain(C.start_changelog(peaks2, f"{work}/log2", f"{work}/chk2"))
+    unbounded = _rows(C.latest_versions(spark, f"{work}/log2", ["server_id", "window_start"]))
+    # One file is one micro-batch, so nothing is behind the watermark yet: both agree.
+    assert bounded == unbounded
+
+
+def test_watermarked_key_totals_match_on_one_batch(spark, data_dir):
+    from pulsegrid.streaming import continuous as C
+    from pulsegrid.streaming.jobs import cpu_mem_windows_from_totals
+    from pulsegrid.streaming.sources import drain
+    folder = f"{data_dir}/sf0.001"
+    work = tempfile.mkdtemp(prefix="pulsegrid-wm2-")
+    drain(C.start_changelog(C.cpu_mem_key_totals(message_stream(spark, folder), watermark="1 hour"),
+                            f"{work}/a", f"{work}/ca"))
+    drain(C.start_changelog(C.cpu_mem_key_totals(message_stream(spark, folder)), f"{work}/b", f"{work}/cb"))
+    a = cpu_mem_windows_from_totals(C.latest_versions(spark, f"{work}/a", ["ts", "server_id"]).drop("event_time"))
+    b = cpu_mem_windows_from_totals(C.latest_versions(spark, f"{work}/b", ["ts", "server_id"]))
+    assert _rows(a) == _rows(b) and sum(_rows(b).values()) > 0
