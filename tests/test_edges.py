@@ -83,3 +83,23 @@ def test_short_last_batch_lands_whole(spark):
              f"{work}/out", f"{work}/chk")
     rows = landed_rows(spark, f"{work}/out", ("cpu",))
     assert rows.count() == 5001 and rows.filter(F.col("value") == 1.5).count() == 5001
+
+
+def test_strict_landing_stops_on_undecodable_messages(spark):
+    import pytest
+    from pulsegrid.streaming.landing import start_landing
+    from pulsegrid.streaming.sources import drain
+    work = tempfile.mkdtemp(prefix="pulsegrid-strict-")
+    # Made-up records: one good message and one cut off mid-object.
+    msgs = spark.createDataFrame(
+        [("topic-cpu", 0, '{"timestamp": "t", "server_id": "s", "metric": "cpu", "value": 1}'),
+         ("topic-cpu", 1, '{"timestamp": "t", "server_')],
+        "topic string, offset long, value string").select(
+        F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), "topic",
+        F.lit(0).alias("partition"), "offset", F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"))
+    msgs.coalesce(1).write.parquet(f"{work}/src")
+    with pytest.raises(Exception) as err:
+        drain(start_landing(message_stream(spark, f"{work}/src", glob="*.parquet"), "cpu_mem",
+                            f"{work}/out", f"{work}/chk", strict=True))
+    assert "invalid_json" in str(err.value)

@@ -98,3 +98,22 @@ def test_decode_tells_bad_payloads_apart(spark):
     assert [r.decoded for r in rows] == [True, True, True, True, False, False]
     assert [r.has_metric_key for r in rows] == [True, True, True, False, False, False]
     assert [r.value_num for r in rows] == [None, 99.9, 1.0, 2.0, None, None]
+
+
+def test_sql_functions_equal_the_column_rules(spark):
+    from pulsegrid.functions.sql_functions import register_sql_functions
+    register_sql_functions(spark)
+    texts = [" 89.63 ", "89,63", "1e400", "NaN", "-3", ".5", None, "2026-03-02 00:00:03", "2026-03-02 6:0:3"]
+    nums = [2.675, 1.005, 0.125, -2.675, None, 81.475, 72.925, 1234.565]
+    t = spark.createDataFrame([(x,) for x in texts], "s string")
+    t.createOrReplaceTempView("texts")
+    got = spark.sql("SELECT parse_decimal(s) AS d, parse_epoch_second(s) AS e, "
+                    "clock_label(parse_epoch_second(s)) AS c FROM texts").collect()
+    want = t.select(parse_decimal("s").alias("d"), parse_epoch_second("s").alias("e"),
+                    clock_label(parse_epoch_second("s")).alias("c")).collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in want]
+    n = spark.createDataFrame([(x,) for x in nums], "x double")
+    n.createOrReplaceTempView("nums")
+    got = [tuple(r) for r in spark.sql("SELECT round_half_up(x), round_half_up_cents(x) FROM nums").collect()]
+    want = [tuple(r) for r in n.select(half_up_cents("x") / 100.0, half_up_cents("x")).collect()]
+    assert got == want
