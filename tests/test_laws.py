@@ -6,7 +6,6 @@ import shutil
 import tempfile
 
 import duckdb
-import pandas as pd
 from pyspark.sql import functions as F
 
 from pulsegrid.plans import chain, clusters, landed, messages
@@ -174,7 +173,6 @@ def test_clusters_give_one_row_per_server(spark, data_dir):
     ids = [r.server_id for r in out]
     assert len(ids) == len(set(ids)) and None not in ids
     assert {r.cluster for r in out} <= {0, 1, 2}
-    assert read_wide(spark, folder) is not None and pd is not None
 
 
 def test_gaps_cross_day_boundaries(spark):

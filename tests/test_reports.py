@@ -1,7 +1,5 @@
 """Hand-worked cases for both alert reports, built from small made-up landed rows."""
 
-from pyspark.sql import functions as F
-
 from pulsegrid.plans.cpu_mem import cpu_mem_report, cpu_mem_summary, report_by_epoch as r1_epoch
 from pulsegrid.plans.net_disk import net_disk_report, net_disk_report_bounded, net_disk_summary
 
@@ -147,4 +145,3 @@ def test_replayed_rows_do_not_change_report_two(spark):
     b = sorted(tuple(r) for r in net_disk_report(net2, disk).collect())
     assert a == b
     assert net_disk_summary(net2, disk).collect()[0].expected_rows == len(b)
-    assert F is not None
