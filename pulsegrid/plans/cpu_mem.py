@@ -5,10 +5,14 @@ server) -> take the first and last paired second over all servers -> assign
 each pair to the windows lo, lo+10, ... (below hi) that hold it -> average
 per server and window -> round half-up on the exact binary mean -> classify.
 
-Physical shape: one shuffle per side for the pairing join; the per-second
-pre-aggregation reuses the join's partitioning; one shuffle for the window
-aggregate; the bounds are a one-row broadcast.  There is no nested-loop join
-between samples and windows and no Python UDF.
+Physical shape: the pairs are never formed row by row.  Each table is
+aggregated per (time text, server) first (counts and sums, combined map-side
+before one shuffle per side), and the join then matches one row per key,
+reusing that partitioning; a key with ``a`` cpu and ``b`` mem rows stands for
+``a*b`` pairs.  These per-key totals are written once to the shared work
+folder, because both the one-row bounds (broadcast) and the window aggregate
+read them.  The window aggregate is one more shuffle.  There is no
+nested-loop join between samples and windows and no Python UDF.
 """
 
 from __future__ import annotations

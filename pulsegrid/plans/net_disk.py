@@ -6,12 +6,15 @@ peaks per server and aligned window (starts at multiples of 10) -> left join
 from the dense server x window grid, so empty windows appear with zeros ->
 classify on the unrounded peaks -> round for display.
 
-Physical shape: the dedup aggregates combine map-side; the match is one
-shuffled join; the peak aggregate is hash-partitioned on (server, window
-start), which the grid join reuses, so only the grid is shuffled into it.
-The grid is generated from a one-row bounds frame (broadcast) by the tasks
-that hold the servers, in bounded chunks, so a long time range does not
-funnel through one task.
+Physical shape: timed samples are hash-partitioned on (server, second), so
+the dedup aggregate and the full outer match share one shuffle per side;
+untimed samples never match and are reduced on their own.  The matched
+samples are written once to the shared work folder, because the server list,
+the time bounds and the peaks all read them.  The peak aggregate is
+partitioned on (server, window start), the grid join's keys, so only the
+grid is shuffled into that join.  The grid is generated from a one-row
+bounds frame (broadcast) by the tasks that hold the servers, in bounded
+chunks, so a long time range does not funnel through one task.
 """
 
 from __future__ import annotations
