@@ -17,15 +17,61 @@ from pulsegrid.functions.parsing import col_of, parse_decimal
 ENVELOPE_FIELDS = ("timestamp", "server_id", "metric", "value")
 
 
+def json_string(c) -> Column:
+    """A string as a JSON string literal (quoted and escaped); NULL as ``null``."""
+    wrapped = F.to_json(F.struct(col_of(c).alias("s")))
+    literal = F.regexp_extract(wrapped, r'^[{]"s":(.*)[}]$', 1)
+    # Control characters are escaped as \u00XX; write their hex digits in lower case.
+    lowered = literal
+    for code in (0x0B, 0x0E, 0x0F, 0x1A, 0x1B, 0x1C, 0x1D, 0x1E, 0x1F):
+        lowered = F.replace(lowered, F.lit(f"\\u{code:04X}"), F.lit(f"\\u{code:04x}"))
+    literal = F.when(F.instr(literal, "\\u00") > 0, lowered).otherwise(literal)
+    return F.when(col_of(c).isNull(), F.lit("null")).otherwise(literal)
+
+
+def json_number(c) -> Column:
+    """A double as the shortest round-trip decimal text, in the common JSON style.
+
+    Plain digits for magnitudes from 1e-4 up to 1e16 (``90.0``, ``10000000.0``,
+    ``0.00015``) and otherwise an exponent such as ``1e-05`` or ``1.5e+16``;
+    NULL and NaN as ``null``.  This is the text most JSON writers give, so a
+    payload is byte-identical to one written elsewhere for the same values.
+    Magnitudes below 1e16 get the shortest round-trip digits; beyond that the
+    digits are the JVM's ``Double.toString``, which can carry more digits than
+    the shortest form.
+    """
+    v = col_of(c).cast("double")
+    java = v.cast("string")
+    a = F.abs(v)
+    plain_range = (a >= F.lit(1e-4)) & (a < F.lit(1e16))
+    plain = F.regexp_replace(F.regexp_replace(v.cast("decimal(38,22)").cast("string"), "0+$", ""), "[.]$", ".0")
+    mantissa = F.regexp_replace(F.regexp_extract(java, "^(-?[0-9.]+)E", 1), "[.]0$", "")
+    exponent = F.regexp_extract(java, "E(-?[0-9]+)$", 1).cast("int")
+    digits = F.abs(exponent).cast("string")
+    sci = F.concat(mantissa, F.lit("e"), F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+")),
+                   F.when(F.length(digits) < 2, F.concat(F.lit("0"), digits)).otherwise(digits))
+    finite = (a < F.lit(float("inf")))
+    text = (F.when(v.isNull() | F.isnan(v), F.lit("null"))
+            .when(~finite, F.when(v > 0, F.lit("Infinity")).otherwise(F.lit("-Infinity")))
+            .when(plain_range, plain)
+            .when(F.instr(java, "E") > 0, sci)
+            .otherwise(java))
+    return text
+
+
 def encode_payload(timestamp, server_id, metric, value) -> Column:
-    """JSON text with the four envelope fields in order; NULL is written as null."""
-    body = F.struct(
-        col_of(timestamp).alias("timestamp"),
-        col_of(server_id).alias("server_id"),
-        col_of(metric).alias("metric"),
-        col_of(value).alias("value"),
+    """JSON text with the four envelope fields in order; NULL is written as null.
+
+    Fields are separated by ``", "`` and keys by ``": "``, the layout of the
+    messages already on the topics.
+    """
+    return F.concat(
+        F.lit('{"timestamp": '), json_string(timestamp),
+        F.lit(', "server_id": '), json_string(server_id),
+        F.lit(', "metric": '), json_string(metric),
+        F.lit(', "value": '), json_number(value),
+        F.lit("}"),
     )
-    return F.to_json(body, {"ignoreNullFields": "false"})
 
 
 def payload_map(value) -> Column:

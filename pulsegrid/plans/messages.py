@@ -393,7 +393,10 @@ u AS (SELECT stamp, server_id, 'cpu' AS metric, cpu_pct AS value FROM wt
       UNION ALL SELECT stamp, server_id, 'net', net_in FROM wt
       UNION ALL SELECT stamp, server_id, 'disk', disk_io FROM wt)
 SELECT 'topic-' || metric AS topic, stamp, server_id, metric, value,
-       to_json({{'timestamp': stamp, 'server_id': server_id, 'metric': metric, 'value': value}})::VARCHAR AS payload
+       '{{"timestamp": ' || coalesce(to_json(stamp)::VARCHAR, 'null') ||
+       ', "server_id": ' || coalesce(to_json(server_id)::VARCHAR, 'null') ||
+       ', "metric": ' || to_json(metric)::VARCHAR ||
+       ', "value": ' || coalesce(value::VARCHAR, 'null') || '}}' AS payload
 FROM u
 """
 

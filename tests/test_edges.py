@@ -60,7 +60,7 @@ def test_padded_time_is_trimmed_when_publishing(spark):
     assert [r.metric for r in rows] == ["cpu", "mem", "net", "disk"]
     assert {r.stamp for r in rows} == {"2026-03-02 00:00:03"}
     assert [r.value for r in rows] == [1.0, None, None, 4.0]
-    assert '"value":null' in rows[1].payload
+    assert rows[1].payload.endswith('"value": null}')
 
 
 def test_short_last_batch_lands_whole(spark):

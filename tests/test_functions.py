@@ -117,3 +117,14 @@ def test_sql_functions_equal_the_column_rules(spark):
     got = [tuple(r) for r in spark.sql("SELECT round_half_up(x), round_half_up_cents(x) FROM nums").collect()]
     want = [tuple(r) for r in n.select(half_up_cents("x") / 100.0, half_up_cents("x")).collect()]
     assert got == want
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.text(alphabet=st.characters(max_codepoint=126), max_size=10)),
+                          st.one_of(st.none(), st.floats(min_value=-1e15, max_value=1e15, allow_nan=False))),
+                min_size=1, max_size=20))
+def test_payload_text_matches_common_json_layout(spark, rows):
+    df = spark.createDataFrame([(t, "server_1", "cpu", v) for t, v in rows], "t string, s string, m string, v double")
+    got = [r[0] for r in df.select(encode_payload("t", "s", "m", "v")).collect()]
+    want = [json.dumps({"timestamp": t, "server_id": "server_1", "metric": "cpu", "value": v}) for t, v in rows]
+    assert got == want
