@@ -26,7 +26,13 @@ def json_string(c) -> Column:
     for code in (0x0B, 0x0E, 0x0F, 0x1A, 0x1B, 0x1C, 0x1D, 0x1E, 0x1F):
         lowered = F.replace(lowered, F.lit(f"\\u{code:04X}"), F.lit(f"\\u{code:04x}"))
     literal = F.when(F.instr(literal, "\\u00") > 0, lowered).otherwise(literal)
-    return F.when(col_of(c).isNull(), F.lit("null")).otherwise(literal)
+    # Most texts (times, server ids, metric names) need no escaping: quote them directly.
+    plain = F.concat(F.lit('"'), col_of(c), F.lit('"'))
+    specials = '"\\' + "".join(chr(i) for i in range(32))
+    needs_escape = F.length(F.translate(col_of(c), specials, "")) != F.length(col_of(c))
+    return (F.when(col_of(c).isNull(), F.lit("null"))
+            .when(needs_escape, literal)
+            .otherwise(plain))
 
 
 def json_number(c) -> Column:
@@ -51,7 +57,10 @@ def json_number(c) -> Column:
     sci = F.concat(mantissa, F.lit("e"), F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+")),
                    F.when(F.length(digits) < 2, F.concat(F.lit("0"), digits)).otherwise(digits))
     finite = (a < F.lit(float("inf")))
+    # From 1e-3 up to 1e7 the JVM text is already plain and has the same digits.
+    jvm_plain = (a >= F.lit(1e-3)) & (a < F.lit(1e7))
     text = (F.when(v.isNull() | F.isnan(v), F.lit("null"))
+            .when(jvm_plain, java)
             .when(~finite, F.when(v > 0, F.lit("Infinity")).otherwise(F.lit("-Infinity")))
             .when(plain_range, plain)
             .when(F.instr(java, "E") > 0, sci)
@@ -59,16 +68,19 @@ def json_number(c) -> Column:
     return text
 
 
-def encode_payload(timestamp, server_id, metric, value) -> Column:
+def encode_payload(timestamp, server_id, metric, value, plain_metric: bool = False) -> Column:
     """JSON text with the four envelope fields in order; NULL is written as null.
 
     Fields are separated by ``", "`` and keys by ``": "``, the layout of the
-    messages already on the topics.
+    messages already on the topics.  ``plain_metric=True`` skips the escape
+    check for metric names known to be plain words.
     """
+    metric_text = (F.concat(F.lit('"'), col_of(metric), F.lit('"')) if plain_metric
+                   else json_string(metric))
     return F.concat(
         F.lit('{"timestamp": '), json_string(timestamp),
         F.lit(', "server_id": '), json_string(server_id),
-        F.lit(', "metric": '), json_string(metric),
+        F.lit(', "metric": '), metric_text,
         F.lit(', "value": '), json_number(value),
         F.lit("}"),
     )

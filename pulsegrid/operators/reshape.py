@@ -48,7 +48,7 @@ def route_topics(events: DataFrame) -> DataFrame:
     return events.select(
         F.concat(F.lit(TOPIC_PREFIX), F.col("metric")).alias("topic"),
         "stamp", "server_id", "metric", "value",
-        encode_payload("stamp", "server_id", "metric", "value").alias("payload"),
+        encode_payload("stamp", "server_id", "metric", "value", plain_metric=True).alias("payload"),
     )
 
 
