@@ -13,7 +13,7 @@ from pulsegrid.plans.incremental import CpuMemReportTable, NetDiskReportTable
 from pulsegrid.plans.net_disk import DEFAULT_DAY_START, net_disk_report_bounded
 from pulsegrid.sources.report_sink import write_report
 from pulsegrid.sources.tables import read_landed, read_wide
-from pulsegrid.streaming.jobs import cpu_mem_windows_from_totals
+from pulsegrid.plans.cpu_mem import cpu_mem_windows_from_totals
 from pulsegrid.streaming.landing import land_all, landed_rows
 from pulsegrid.streaming.sources import message_stream
 from support import normalized
@@ -262,7 +262,7 @@ def test_watermarked_continuous_peaks_drop_only_late_messages(spark, data_dir):
 
 def test_watermarked_key_totals_match_on_one_batch(spark, data_dir):
     from pulsegrid.streaming import continuous as C
-    from pulsegrid.streaming.jobs import cpu_mem_windows_from_totals
+    from pulsegrid.plans.cpu_mem import cpu_mem_windows_from_totals
     from pulsegrid.streaming.sources import drain
     folder = f"{data_dir}/sf0.001"
     work = tempfile.mkdtemp(prefix="pulsegrid-wm2-")
