@@ -272,3 +272,18 @@ def test_watermarked_key_totals_match_on_one_batch(spark, data_dir):
     a = cpu_mem_windows_from_totals(C.latest_versions(spark, f"{work}/a", ["ts", "server_id"]).drop("event_time"))
     b = cpu_mem_windows_from_totals(C.latest_versions(spark, f"{work}/b", ["ts", "server_id"]))
     assert _rows(a) == _rows(b) and sum(_rows(b).values()) > 0
+
+
+def test_drop_replays_keeps_one_copy_per_payload(spark, data_dir):
+    from pulsegrid.streaming import continuous as C
+    from pulsegrid.streaming.sources import drain
+    folder = f"{data_dir}/odd"
+    work = tempfile.mkdtemp(prefix="pulsegrid-replays-")
+    q = (C.drop_replays(message_stream(spark, folder)).writeStream.format("parquet")
+         .option("path", f"{work}/out").option("checkpointLocation", f"{work}/chk")
+         .trigger(availableNow=True).start())
+    drain(q)
+    kept = spark.read.parquet(f"{work}/out")
+    exact = spark.read.parquet(f"{folder}/metric_messages.parquet").select("topic", "value").distinct()
+    assert kept.count() == exact.count()
+    assert kept.select("topic", "value").distinct().count() == exact.count()
