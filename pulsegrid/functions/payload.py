@@ -42,20 +42,19 @@ def json_number(c) -> Column:
     ``0.00015``) and otherwise an exponent such as ``1e-05`` or ``1.5e+16``;
     NULL and NaN as ``null``.  This is the text most JSON writers give, so a
     payload is byte-identical to one written elsewhere for the same values.
-    Magnitudes below 1e16 get the shortest round-trip digits; beyond that the
-    digits are the JVM's ``Double.toString``, which can carry more digits than
-    the shortest form.
+    Every finite value gets the shortest digits that read back as the same
+    double, as ``repr`` of a Python float does.
     """
     v = col_of(c).cast("double")
     java = v.cast("string")
     a = F.abs(v)
     plain_range = (a >= F.lit(1e-4)) & (a < F.lit(1e16))
     plain = F.regexp_replace(F.regexp_replace(v.cast("decimal(38,22)").cast("string"), "0+$", ""), "[.]$", ".0")
-    mantissa = F.regexp_replace(F.regexp_extract(java, "^(-?[0-9.]+)E", 1), "[.]0$", "")
-    exponent = F.regexp_extract(java, "E(-?[0-9]+)$", 1).cast("int")
-    digits = F.abs(exponent).cast("string")
-    sci = F.concat(mantissa, F.lit("e"), F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+")),
-                   F.when(F.length(digits) < 2, F.concat(F.lit("0"), digits)).otherwise(digits))
+    # Exponent form: the fewest significant digits whose text reads back as the
+    # same double (that is the shortest form); Java's %e already writes the
+    # exponent as e-05 / e+16.
+    candidates = [F.format_string(f"%.{p - 1}e", v) for p in range(1, 18)]
+    sci = F.coalesce(*[F.when(c.cast("double") == v, c) for c in candidates])
     finite = (a < F.lit(float("inf")))
     # From 1e-3 up to 1e7 the JVM text is already plain and has the same digits.
     jvm_plain = (a >= F.lit(1e-3)) & (a < F.lit(1e7))
@@ -63,7 +62,7 @@ def json_number(c) -> Column:
             .when(jvm_plain, java)
             .when(~finite, F.when(v > 0, F.lit("Infinity")).otherwise(F.lit("-Infinity")))
             .when(plain_range, plain)
-            .when(F.instr(java, "E") > 0, sci)
+            .when(v != 0, sci)
             .otherwise(java))
     return text
 
