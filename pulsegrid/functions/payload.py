@@ -20,7 +20,8 @@ ENVELOPE_FIELDS = ("timestamp", "server_id", "metric", "value")
 def json_string(c) -> Column:
     """A string as a JSON string literal (quoted and escaped); NULL as ``null``."""
     wrapped = F.to_json(F.struct(col_of(c).alias("s")))
-    literal = F.regexp_extract(wrapped, r'^[{]"s":(.*)[}]$', 1)
+    # (?s): the text may hold line terminators such as U+0085, which JSON leaves unescaped.
+    literal = F.regexp_extract(wrapped, r'(?s)^[{]"s":(.*)[}]$', 1)
     # Control characters are escaped as \u00XX; write their hex digits in lower case.
     lowered = literal
     for code in (0x0B, 0x0E, 0x0F, 0x1A, 0x1B, 0x1C, 0x1D, 0x1E, 0x1F):

@@ -128,3 +128,13 @@ def test_payload_text_matches_common_json_layout(spark, rows):
     got = [r[0] for r in df.select(encode_payload("t", "s", "m", "v")).collect()]
     want = [json.dumps({"timestamp": t, "server_id": "server_1", "metric": "cpu", "value": v}) for t, v in rows]
     assert got == want
+
+
+def test_encode_keeps_line_terminators_inside_strings(spark):
+    # Made-up server ids holding control and line-terminator characters.
+    ids = ["\x1f\x85", "a b", "tab\there", 'quote"d', "back\\slash"]
+    df = spark.createDataFrame([(s,) for s in ids], "s string")
+    texts = [r[0] for r in df.select(encode_payload(F.lit("t"), "s", F.lit("cpu"), F.lit(1.0))).collect()]
+    assert [json.loads(t)["server_id"] for t in texts] == ids
+    assert texts == [json.dumps({"timestamp": "t", "server_id": s, "metric": "cpu", "value": 1.0},
+                                ensure_ascii=False) for s in ids]
