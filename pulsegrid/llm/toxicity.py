@@ -33,7 +33,7 @@ TRAINING_ROWS = 20_000
 """Labelled rows from which the marks of toxic texts are learnt at most."""
 LEAST_EVIDENCE = 14.0
 """Log-likelihood ratio between a mark's share of toxic texts and that of all texts, so that few marks are chance."""
-LEAST_PART, LEAST_SHARE = 0.02, 0.5
+LEAST_PART, LEAST_SHARE = 0.02, 0.8
 """A mark stands in such a part of all toxic texts at least, and such a share of the texts with it are toxic."""
 BEGINNINGS = (4, 5, 6, 7)
 """Bytes of a word's beginning that count as a mark, besides the whole word."""
