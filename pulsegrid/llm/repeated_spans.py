@@ -156,7 +156,9 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     leaders = stretches.groupBy("leader").agg(
         F.count("*").alias("places"), (F.min("content") < F.max("content")).alias("differ")
     )
-    met = materialize(stretches.join(leaders.where("places > 1").drop("places"), "leader"), "met-stretches")
+    # Written first, so that the join can split a leader with very many stretches over tasks.
+    leaders = materialize(leaders.where("places > 1").drop("places"), "leaders")
+    met = materialize(stretches.join(leaders, "leader"), "met-stretches")
     differing = met.where("differ")
     example = F.min(F.struct("text_key", "first", "starts")).alias("example")
     contents = differing.groupBy("leader", "content").agg(F.count("*").alias("copies"), example)
