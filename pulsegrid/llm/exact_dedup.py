@@ -50,7 +50,10 @@ def build_index(marks: DataFrame, bucket_keys: int = BUCKET_KEYS) -> DataFrame:
     """Write the index of ``marks`` (``key``, ``doc_id``): ``bucket``, ``key``, ``rows``, ``last_id``."""
     chains = materialize(marks.groupBy("key").agg(F.count("*").alias("rows"), F.max("doc_id").alias("last_id")), "chains")
     directory, depth = bucket_directory(chains, bucket_keys)
-    placed = chains.withColumn("slot", _first_bits(depth)).join(directory, "slot").drop("slot")
+    if depth:
+        placed = chains.withColumn("slot", _first_bits(depth)).join(directory, "slot").drop("slot")
+    else:
+        placed = chains.withColumn("bucket", F.lit(0).cast("long"))
     return materialize(placed.repartitionByRange("bucket", "key"), "index")
 
 
