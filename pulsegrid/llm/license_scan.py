@@ -11,7 +11,6 @@ left after its first match (position) falls out before its words are counted.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -210,10 +209,3 @@ def corpus_licenses(spark: SparkSession, root: str) -> DataFrame:
     """License names and notices in all documents."""
     return scan_licenses(read_table(spark, root, "documents")).drop("notices")
 
-
-def base_places(text: str | None) -> list[tuple[int, str]]:
-    """Places of license names in one text, by plain comparison of its words."""
-    lowered = re.sub("[A-Z]+", lambda m: m[0].lower(), text or "")
-    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
-    phrases = [(p.split(), label) for p, label in PHRASES.items()]
-    return [(i, label) for i in range(len(words)) for p, label in phrases if words[i : i + len(p)] == p]
