@@ -9,9 +9,6 @@ from collections import Counter
 
 import duckdb
 
-TELEMETRY_TABLES = ("wide_samples", "metric_messages", "cpu_landed", "mem_landed",
-                    "net_landed", "disk_landed")
-
 
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
@@ -21,10 +18,9 @@ def data_root() -> str:
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TELEMETRY_TABLES:
-        path = f"{folder}/{name}.parquet"
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for file in os.listdir(folder):
+        name = file.removesuffix(".parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{file}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
