@@ -105,39 +105,29 @@ def pack_documents(
     """
     pieces = materialize(_pieces(docs, vocabulary, capacity, smallest, end_id), "pieces")
     counts = pieces.groupBy("share", "part").agg(F.count("*").alias("pieces"))
-    order = Window.partitionBy("share").orderBy("part")
-    before = counts.select("share", "part", (F.sum("pieces").over(order) - F.col("pieces")).alias("before"))
-
-    total, base, shares = {}, {}, []
+    bins, classes = 0, []
     for share, n in sorted(counts.groupBy("share").agg(F.sum("pieces")).collect(), reverse=True):  # a row for each class
-        total[share], base[share] = n, sum(shares)
         per_bin = capacity // share
-        shares.append(n // per_bin + (n % per_bin).bit_count())
-
-    placed = pieces.join(before, ["share", "part"]).withColumn("place", F.col("before") + F.col("number"))
-    parts = []
-    for share, n in total.items():
-        per_bin = capacity // share
-        whole = n // per_bin * per_bin
-        place = F.col("place")
-        rest_bin, rest_slot = _bin_of_rest(place - whole, F.lit(n - whole).cast("long"), per_bin)
-        filled = place < whole
-        number = F.when(filled, F.floor(place / per_bin)).otherwise(whole // per_bin + rest_bin)
-        slot = F.when(filled, place % per_bin).otherwise(rest_slot)
-        own = placed.where(F.col("share") == share).withColumns({"sequence_id": base[share] + number, "slot": slot})
-        if share == smallest:
-            earlier = Window.partitionBy("sequence_id").orderBy("slot")
-            offset = F.sum("length").over(earlier) - F.col("length")
-        else:
-            offset = F.col("slot") * share
-        parts.append(own.withColumn("offset", offset))
+        classes.append((share, per_bin, n // per_bin, n % per_bin, bins))
+        bins += n // per_bin + (n % per_bin).bit_count()
+    schema = "share int, per_bin long, whole_bins long, rest long, first_bin long"
+    known = docs.sparkSession.createDataFrame(classes, schema)
+    order = Window.partitionBy("share").orderBy("part")
+    before = counts.select("share", "part", (F.sum("pieces").over(order) - F.col("pieces")).alias("before"))
+    # One row for each class and task, so the pieces stay where they are.
+    placed = pieces.join(F.broadcast(before.join(F.broadcast(known), "share")), ["share", "part"])
+
+    place = F.col("before") + F.col("number")
+    whole = F.col("whole_bins") * F.col("per_bin")
+    rest_bin, rest_slot = _bin_of_rest(place - whole, F.col("rest"), capacity // smallest)
+    number = F.when(place < whole, F.floor(place / F.col("per_bin"))).otherwise(F.col("whole_bins") + rest_bin)
+    slot = F.when(place < whole, place % F.col("per_bin")).otherwise(rest_slot)
+    found = placed.withColumns({"sequence_id": F.col("first_bin") + number, "slot": slot})
+    earlier = Window.partitionBy("sequence_id").orderBy("slot")
+    exact = found.where(F.col("share") > smallest).withColumn("offset", F.col("slot") * F.col("share"))
+    short = found.where(F.col("share") == smallest).withColumn("offset", F.sum("length").over(earlier) - F.col("length"))
     columns = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
-    if not parts:
-        return pieces.select(*columns[:5], F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    whole_result = parts[0].select(*columns)
-    for other in parts[1:]:
-        whole_result = whole_result.unionByName(other.select(*columns))
-    return whole_result
+    return exact.select(*columns).unionByName(short.select(*columns))
 
 
 def packed_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
