@@ -87,9 +87,14 @@ def encode_payload(timestamp, server_id, metric, value, plain_metric: bool = Fal
 
 
 def payload_map(value) -> Column:
-    """Payload bytes (or text) parsed as a JSON object of text fields; NULL if not an object."""
-    text = col_of(value).cast("string")
-    return F.from_json(text, "map<string,string>")
+    """Payload bytes (or text) parsed as a JSON object of text fields; NULL if not one object.
+
+    The parser stops after the first value, so the text is read as the only
+    element of an array: anything else before the closing bracket is an error.
+    """
+    array = F.concat(F.lit("["), col_of(value).cast("string"), F.lit("]"))
+    parsed = F.from_json(array, "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 1, parsed[0])
 
 
 def field(m: Column, name: str) -> Column:

@@ -27,7 +27,8 @@ DEFINITIONS = {
         f"CASE WHEN abs(x) < 1e15 THEN (CASE WHEN x < 0 THEN -1 ELSE 1 END) * ({_CENTS}) END"),
     "round_half_up": (
         "x DOUBLE", "DOUBLE",
-        f"CASE WHEN abs(x) < 1e15 THEN (CASE WHEN x < 0 THEN -1 ELSE 1 END) * ({_CENTS}) / 100.0 END"),
+        f"CASE WHEN abs(x) < 70368744177664 THEN CAST((CASE WHEN x < 0 THEN -1 ELSE 1 END) * ({_CENTS}) AS DOUBLE) / 100"
+        " WHEN abs(x) < CAST('Infinity' AS DOUBLE) THEN x END"),
     "parse_decimal": (
         "s STRING", "DOUBLE",
         f"CASE WHEN btrim(s, {_WHITE}) RLIKE {_DECIMAL}"

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.labels import as_timestamp, clock_label
 from pulsegrid.functions.parsing import parse_epoch_second
-from pulsegrid.functions.rounding import half_up_cents
+from pulsegrid.functions.rounding import round_half_up_exact
 from pulsegrid.functions.sql_text import sql_clock, sql_round_exact, sql_second, sql_single, sql_ts
 from pulsegrid.operators.alerts import CpuMemLimits, cpu_mem_alert
 from pulsegrid.operators.pairing import pair_cpu_mem, pair_totals
@@ -87,8 +87,8 @@ def report_by_epoch(cpu: DataFrame, mem: DataFrame, settings: CpuMemSettings = C
     avgs = window_averages(per_second, settings)
     rounded = avgs.select(
         "server_id", "win_start", "win_end",
-        (half_up_cents("avg_cpu") / F.lit(100.0)).alias("avg_cpu"),
-        (half_up_cents("avg_mem") / F.lit(100.0)).alias("avg_mem"),
+        round_half_up_exact("avg_cpu").alias("avg_cpu"),
+        round_half_up_exact("avg_mem").alias("avg_mem"),
     )
     return rounded.withColumn("alert", cpu_mem_alert("avg_cpu", "avg_mem", settings.limits))
 
@@ -148,8 +148,8 @@ def sample_alerts(pairs: DataFrame, limits: CpuMemLimits = CpuMemLimits()) -> Da
     """Report 1's rule applied to each pair's own (rounded) values; alerting pairs only."""
     rounded = pairs.select(
         "server_id", "ts",
-        (half_up_cents("cpu_pct") / F.lit(100.0)).alias("cpu_pct"),
-        (half_up_cents("mem_pct") / F.lit(100.0)).alias("mem_pct"),
+        round_half_up_exact("cpu_pct").alias("cpu_pct"),
+        round_half_up_exact("mem_pct").alias("mem_pct"),
     )
     flagged = rounded.withColumn("alert", cpu_mem_alert("cpu_pct", "mem_pct", limits))
     return flagged.filter(F.col("alert") != "")
@@ -177,8 +177,8 @@ def cpu_mem_windows_from_totals(totals: DataFrame, origin: int = DEFAULT_ORIGIN,
     agg = assigned.groupBy("server_id", "win_start", "win_end").agg(
         F.sum("cpu_sum").alias("cs"), F.sum("cpu_count").alias("cc"),
         F.sum("mem_sum").alias("ms"), F.sum("mem_count").alias("mc"))
-    avg_cpu = half_up_cents(F.when(F.col("cc") > 0, F.col("cs") / F.col("cc"))) / F.lit(100.0)
-    avg_mem = half_up_cents(F.when(F.col("mc") > 0, F.col("ms") / F.col("mc"))) / F.lit(100.0)
+    avg_cpu = round_half_up_exact(F.when(F.col("cc") > 0, F.col("cs") / F.col("cc")))
+    avg_mem = round_half_up_exact(F.when(F.col("mc") > 0, F.col("ms") / F.col("mc")))
     rows = agg.select("server_id", "win_start", "win_end", avg_cpu.alias("avg_cpu"), avg_mem.alias("avg_mem"))
     return rows.select("server_id", F.timestamp_seconds("win_start").alias("window_start"),
                        F.timestamp_seconds("win_end").alias("window_end"), "avg_cpu", "avg_mem",

@@ -202,8 +202,10 @@ def histograms(dedup: DataFrame, widths: dict[str, float] = BIN_WIDTHS) -> DataF
         F.col("table_name")]
     valued = dedup.filter(F.col("value").isNotNull()).select(
         F.col("table_name").alias("metric"), "server_id", "value", width.alias("width"))
-    binned = valued.select("metric", "server_id", "width",
-                           (F.floor(F.col("value") / F.col("width")) * F.col("width")).cast("double").alias("bin_low"))
+    bins = F.col("value") / F.col("width")
+    # A double this large has no fraction, and would not fit in the long that floor() gives.
+    number = F.when(F.abs(bins) < F.lit(float(1 << 53)), F.floor(bins).cast("double")).otherwise(bins)
+    binned = valued.select("metric", "server_id", "width", (number * F.col("width")).alias("bin_low"))
     return binned.groupBy("metric", "bin_low", "width").agg(
         F.count(F.lit(1)).alias("samples"), F.countDistinct("server_id").alias("servers"),
     ).select("metric", "bin_low", (F.col("bin_low") + F.col("width")).alias("bin_high"),

@@ -38,9 +38,9 @@ def build_session(app_name: str = "pulsegrid", master: str | None = None, **conf
 def shared_work_dir(spark: SparkSession) -> str:
     """Folder for checkpoints and intermediate tables of this application.
 
-    On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
-    When the setting is absent (local runs and tests) a private temporary
-    folder is created and registered as the checkpoint folder.
+    On a cluster this is the shared folder named by ``spark.checkpoint.dir``,
+    and it is an error to leave that unset: executors would each write to their
+    own disk.  In local mode a private temporary folder serves instead.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -50,6 +50,8 @@ def shared_work_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="pulsegrid-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
@@ -67,9 +69,11 @@ def materialize(df, label: str):
     the paired samples that feed both the time bounds and the window
     aggregate): they are computed once instead of once per branch, and the
     written table cuts the lineage, so a lost executor does not send the job
-    back to the raw tables.
+    back to the raw tables.  The table is deleted when the application ends.
     """
     spark = df.sparkSession
     path = fresh_work_path(spark, label)
     df.write.mode("errorifexists").parquet(path)
+    written = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(written)
     return spark.read.parquet(path)
