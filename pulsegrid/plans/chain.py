@@ -31,11 +31,11 @@ def landed_from_rows(cpu_mem_rows: DataFrame, net_disk_rows: DataFrame) -> dict[
 
 
 def both_reports(landed: dict[str, DataFrame]) -> DataFrame:
-    """Union of report 1 and report 2 with a report column and generic measure names."""
-    r1 = cpu_mem.cpu_mem_report(landed["cpu"], landed["mem"]).select(
+    """Union of report 1 and report 2 with a report column and generic measure names, unordered."""
+    r1 = cpu_mem.cpu_mem_report(landed["cpu"], landed["mem"], ordered=False).select(
         F.lit("cpu_mem").alias("report"), "server_id", "window_start", "window_end",
         F.col("avg_cpu").alias("measure_a"), F.col("avg_mem").alias("measure_b"), "alert")
-    r2 = net_disk.net_disk_report(landed["net"], landed["disk"]).select(
+    r2 = net_disk.net_disk_report(landed["net"], landed["disk"], ordered=False).select(
         F.lit("net_disk").alias("report"), "server_id", "window_start", "window_end",
         F.col("max_net_in").alias("measure_a"), F.col("max_disk_io").alias("measure_b"), "alert")
     return r1.unionByName(r2)

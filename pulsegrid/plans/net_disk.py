@@ -79,10 +79,13 @@ def _servers(matched: DataFrame) -> DataFrame:
 
 def _grid_report(grid: DataFrame, peaks: DataFrame, settings: NetDiskSettings) -> DataFrame:
     """Left join peaks onto the grid, zero-fill, classify, then round."""
-    joined = grid.join(peaks.drop("win_end"), ["server_id", "win_start"], "left")
+    return _classified(grid.join(peaks.drop("win_end"), ["server_id", "win_start"], "left"), settings)
+
+
+def _classified(windows: DataFrame, settings: NetDiskSettings) -> DataFrame:
     net = F.coalesce(F.col("max_net_in"), F.lit(0.0))
     disk = F.coalesce(F.col("max_disk_io"), F.lit(0.0))
-    return joined.select(
+    return windows.select(
         "server_id", "win_start", "win_end",
         F.round(net, 2).alias("max_net_in"),
         F.round(disk, 2).alias("max_disk_io"),
@@ -104,11 +107,29 @@ def report_by_epoch(net: DataFrame, disk: DataFrame,
     return _grid_report(grid, window_peaks(matched, settings), settings)
 
 
+def alerting_windows(net: DataFrame, disk: DataFrame,
+                     settings: NetDiskSettings = NetDiskSettings()) -> DataFrame:
+    """The rows of report 2 that have an alert, unordered.
+
+    With limits of zero or more a window without samples can't alert, so the
+    server x window grid isn't built and the work grows with the samples, not
+    with the time they span.
+    """
+    if min(vars(settings.limits).values()) < 0:
+        return report_by_epoch(net, disk, settings).filter(F.col("alert").isNotNull())
+    matched = matched_once(net, disk)
+    first = aligned_bounds(second_bounds(matched), settings.slide).select("a_lo")
+    known = window_peaks(matched, settings).filter(F.col("server_id").isNotNull())
+    listed = known.crossJoin(F.broadcast(first)).filter(F.col("win_start") >= F.col("a_lo"))
+    return _classified(listed, settings).filter(F.col("alert").isNotNull())
+
+
 def net_disk_report(net: DataFrame, disk: DataFrame,
-                    settings: NetDiskSettings = NetDiskSettings()) -> DataFrame:
+                    settings: NetDiskSettings = NetDiskSettings(), ordered: bool = True) -> DataFrame:
     """Report 2 with clock labels, ordered by server_id (NULL first) then window start."""
     rep = report_by_epoch(net, disk, settings)
-    return rep.orderBy("server_id", "win_start").select(
+    rep = rep.orderBy("server_id", "win_start") if ordered else rep
+    return rep.select(
         "server_id",
         clock_label("win_start").alias("window_start"),
         clock_label("win_end").alias("window_end"),

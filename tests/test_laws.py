@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.plans import chain, clusters, landed, messages
 from pulsegrid.plans.incremental import CpuMemReportTable, NetDiskReportTable
-from pulsegrid.plans.net_disk import DEFAULT_DAY_START, net_disk_report_bounded
+from pulsegrid.plans.net_disk import DEFAULT_DAY_START, alerting_windows, net_disk_report_bounded, report_by_epoch
 from pulsegrid.sources.report_sink import write_report
 from pulsegrid.sources.tables import read_landed, read_wide
 from pulsegrid.plans.cpu_mem import cpu_mem_windows_from_totals
@@ -152,6 +152,38 @@ def test_incremental_report_one_is_order_free(spark, data_dir):
     assert results[0] == results[1] and sum(results[0].values()) > 0
 
 
+def test_incremental_reports_take_arrivals_without_report_rows(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    cpu, mem, net, disk = (read_landed(spark, folder, m) for m in ("cpu", "mem", "net", "disk"))
+
+    def table():
+        return CpuMemReportTable(spark, tempfile.mkdtemp(prefix="pulsegrid-inc-"), DEFAULT_DAY_START)
+
+    whole, apart = table(), table()
+    whole.apply(cpu, mem)
+    apart.apply(cpu, mem.limit(0))
+    assert apart.read().isEmpty()
+    apart.apply(cpu.limit(0), mem)
+    assert _rows(apart.read()) == _rows(whole.read())
+
+    lo, hi = DEFAULT_DAY_START, DEFAULT_DAY_START + 3599
+    late = NetDiskReportTable(spark, tempfile.mkdtemp(prefix="pulsegrid-inc-"), lo, hi)
+    late.apply(net.limit(0), disk.limit(0))
+    assert late.read().isEmpty()
+    late.apply(net, disk)
+    assert _rows(late.read()) == _rows(net_disk_report_bounded(net, disk, lo, hi))
+
+
+def test_alerting_windows_are_the_alerts_of_the_report_without_its_grid(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    net, disk = read_landed(spark, folder, "net"), read_landed(spark, folder, "disk")
+    report = report_by_epoch(net, disk).filter("alert is not null")
+    found = alerting_windows(net, disk)
+    assert _rows(found) == _rows(report)
+    grid = ["chunk#" in df._jdf.queryExecution().analyzed().toString() for df in (report, found)]
+    assert grid == [True, False]
+
+
 def test_report_sink_writes_one_ordered_headered_file(spark, data_dir):
     from pulsegrid.plans.cpu_mem import cpu_mem_alerts
     out = tempfile.mkdtemp(prefix="pulsegrid-sink-") + "/report"
