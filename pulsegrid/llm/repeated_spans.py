@@ -4,7 +4,10 @@ Every string of ``length`` bytes has a leader: the piece of half that length
 with the smallest hash in it. Equal strings have equal leaders, so only
 stretches of text around equal leaders have to meet. Stretches that are equal
 as a whole are repeated as they are; a suffix array of the others tells where
-they share long strings, and these are then checked to the byte.
+they share long strings, and these are then checked to the byte. Where too many
+different stretches have one leader, such as at the edges of a passage that very
+many texts share, they are cut by ever longer leaders instead, down to single
+strings, so that no task has to hold them all.
 """
 
 from __future__ import annotations
@@ -32,11 +35,12 @@ from pulsegrid.session import materialize
 
 _PHRASE_GRAM, _PHRASE_WINDOW = 8, 32
 """Phrases end where a piece of 8 bytes has the smallest hash of 32 places."""
+MOST_STRETCHES = 1000
+"""Different stretches with one leader that are compared in one task at most."""
 
 
-def _stretches(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of places where strings with the same leader start: text, first start, number of starts, leader, content."""
-    piece = length // 2
+def _stretches(data: np.ndarray, starts: np.ndarray, length: int, piece: int) -> tuple[np.ndarray, ...]:
+    """Runs of places where strings with the same leader of ``piece`` bytes start: text, first start, number of starts, leader, content."""
     grams = gram_hashes(data, piece)
     leaders = window_leaders(grams, length - piece + 1)
     text = np.searchsorted(starts, np.arange(len(leaders)), side="right") - 1
@@ -111,12 +115,12 @@ def _runs(places: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(places[np.append(0, cut + 1)].tolist(), places[np.append(cut, len(places) - 1)].tolist()))
 
 
-def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
-    """Where texts have strings of ``length`` bytes that also start anywhere else.
+def _meet(texts: DataFrame, length: int, piece: int) -> tuple[DataFrame, DataFrame]:
+    """Bring together the stretches of ``texts`` that have the same leader of ``piece`` bytes.
 
-    Returns ``text_key`` (``xxhash64`` of the text) and ``spans``, an array of the
-    first and last start of each run of such strings. Equal texts have one key
-    and so one row; texts without such strings have none.
+    ``texts`` has ``text_key``, ``text`` and ``begin``, the place of ``text`` in the
+    whole text. Returns the stretches that are repeated as a whole, and one
+    example of each different stretch whose leader others have too.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,20 +128,45 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
             data, starts = text_bytes(rows["text"])
             if len(data) < length:
                 continue
-            text, first, count, leader, content = _stretches(data, starts, length)
+            text, first, count, leader, content = _stretches(data, starts, length, piece)
             yield pa.RecordBatch.from_arrays(
                 [
-                    rows["text_key"].take(pa.array(text)), pa.array(leader.view(np.int64)),
-                    pa.array(content.view(np.int64)), pa.array(first), pa.array(count.astype(np.int32)),
+                    rows["text_key"].take(pa.array(text)), pa.array(leader.view(np.int64)), pa.array(content.view(np.int64)),
+                    pa.array(first + rows["begin"].to_numpy()[text]), pa.array(count.astype(np.int32)),
                 ],
                 ["text_key", "leader", "content", "first", "starts"],
             )
 
+    schema = "text_key long, leader long, content long, first long, starts int"
+    stretches = materialize(texts.select("text_key", "begin", "text").mapInArrow(describe, schema), "stretches")
+    leaders = stretches.groupBy("leader").agg(
+        F.count("*").alias("places"), (F.min("content") < F.max("content")).alias("differ")
+    )
+    # Written first, so that the join can split a leader with very many stretches over tasks.
+    leaders = materialize(leaders.where("places > 1").drop("places"), "leaders")
+    met = materialize(stretches.join(leaders, "leader"), "met-stretches")
+    differing = met.where("differ")
+    example = F.min(F.struct("text_key", "first", "starts")).alias("example")
+    contents = differing.groupBy("leader", "content").agg(F.count("*").alias("copies"), example)
+    contents = materialize(contents.select("leader", "content", "copies", "example.*"), "contents")
+    whole = met.where("not differ").select("text_key", "first", "starts").unionByName(
+        differing.join(contents.where("copies > 1").select("leader", "content"), ["leader", "content"])
+        .select("text_key", "first", "starts")
+    )
+    return whole, contents
+
+
+def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
+    """Where texts have strings of ``length`` bytes that also start anywhere else.
+
+    Returns ``text_key`` (``xxhash64`` of the text) and ``spans``, an array of the
+    first and last start of each run of such strings. Equal texts have one key
+    and so one row; texts without such strings have none.
+    """
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["leader"], 2000):
-            keys = np.stack([table[c].to_numpy() for c in ("leader", "content")])
-            own = np.unique(keys, axis=1, return_index=True)[1]  # copies of a text bring a stretch again
-            rows = table.take(pa.array(own)).combine_chunks()
+            rows = table.combine_chunks()
             found = shared_strings(rows["stretch"].to_pylist(), length)
             spans = [
                 {"text_key": key, "begin": first + a, "end": first + b}
@@ -151,31 +180,28 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(spans, pa.schema([(c, pa.int64()) for c in ("text_key", "begin", "end")]))
 
     texts = docs.where("text is not null").select("text", F.xxhash64("text").alias("text_key"))
-    schema = "text_key long, leader long, content long, first long, starts int"
-    stretches = materialize(texts.mapInArrow(describe, schema), "stretches")
-    leaders = stretches.groupBy("leader").agg(
-        F.count("*").alias("places"), (F.min("content") < F.max("content")).alias("differ")
-    )
-    # Written first, so that the join can split a leader with very many stretches over tasks.
-    leaders = materialize(leaders.where("places > 1").drop("places"), "leaders")
-    met = materialize(stretches.join(leaders, "leader"), "met-stretches")
-    differing = met.where("differ")
-    example = F.min(F.struct("text_key", "first", "starts")).alias("example")
-    contents = differing.groupBy("leader", "content").agg(F.count("*").alias("copies"), example)
-    contents = materialize(contents.select("leader", "content", "copies", "example.*"), "contents")
-
     stretch = F.expr(f"substring(cast(text AS binary), cast(first AS int) + 1, starts + {length - 1})")
+
+    def with_text(contents: DataFrame) -> DataFrame:
+        """The stretches with their bytes, once each however many copies their text has."""
+        found = texts.join(contents, "text_key").select("leader", "copies", "text_key", "first", stretch.alias("stretch"))
+        return found.dropDuplicates(["text_key", "first"])
+
+    whole, contents = _meet(texts.withColumn("begin", F.lit(0).cast("long")), length, length // 2)
+    frequent = contents.groupBy("leader").agg(F.count("*").alias("contents")).where(F.col("contents") > MOST_STRETCHES)
+    frequent = materialize(frequent.select("leader"), "frequent-leaders")
     compared = (
-        texts.join(contents, "text_key")
-        .select("leader", "content", "copies", "text_key", "first", stretch.alias("stretch"))
+        with_text(contents.join(frequent, "leader", "left_anti"))
         .repartition("leader")
         .sortWithinPartitions("leader")
         .mapInArrow(compare, "text_key long, begin long, end long")
     )
-    whole = met.where("not differ").select("text_key", "first", "starts").unionByName(
-        differing.join(contents.where("copies > 1").select("leader", "content"), ["leader", "content"])
-        .select("text_key", "first", "starts")
-    )
+    if not frequent.isEmpty():
+        contents = contents.join(frequent, "leader", "left_semi")
+        for piece in (length - length // 20, length):  # a leader as long as the string is the string itself
+            parts = with_text(contents).select("text_key", F.col("first").alias("begin"), F.col("stretch").alias("text"))
+            repeated, contents = _meet(parts, length, piece)
+            whole = whole.unionByName(repeated)
     copied = whole.select("text_key", F.col("first").alias("begin"), (F.col("first") + F.col("starts") - 1).alias("end"))
     spans = copied.unionByName(compared).distinct()
     return spans.groupBy("text_key").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from support import assert_same_rows
 
+from pulsegrid.llm import repeated_spans
 from pulsegrid.llm.components import connected_components
 from pulsegrid.llm.exact_dedup import CORPUS_COPIES_SQL, corpus_copies, find_copies
 from pulsegrid.llm.jaccard_join import near_duplicates
@@ -115,6 +116,27 @@ def test_repeated_passages(odd_docs, odd_rows):
     assert all(len(r.kept_text.encode()) - len(r.kept) in range(7 * r.n_spans + 1) for r in found)
 
 
+def test_passage_that_very_many_texts_share(spark, monkeypatch, tmp_path):
+    """Its edges differ in all texts, but no task compares more of them than allowed."""
+    letters = np.random.default_rng(7)
+    shared, *rest = ("".join(letters.choice(list("abcdefgh "), n)) for n in (900, *letters.integers(150, 700, 120)))
+    rows = [(i, a + shared[i % 3 :] + b) for i, (a, b) in enumerate(zip(rest[::2], rest[1::2]))]
+    rows += [(100 + i, rows[0][1]) for i in range(30)]
+    whole_groups = repeated_spans.whole_groups
+
+    def noted(batches, keys, least_rows):
+        for table in whole_groups(batches, keys, least_rows):
+            largest = max(Counter(table["leader"].to_pylist()).values())
+            (tmp_path / str(largest)).touch()
+            yield table
+
+    monkeypatch.setattr(repeated_spans, "whole_groups", noted)
+    monkeypatch.setattr(repeated_spans, "MOST_STRETCHES", 20)
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == _kept(rows, 400)
+    assert all(int(f.name) <= 20 for f in tmp_path.iterdir())
+
+
 def test_repeated_passages_without_rows(no_docs, null_id_docs):
     assert remove_repeats(no_docs).count() == 0
     found = remove_repeats(null_id_docs, carry=("text",)).collect()
