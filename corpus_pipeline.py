@@ -47,7 +47,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the documents in sequences of 1,024 tokens."""
+    """The pieces of the documents, with their token ids, in sequences of 1,024 tokens."""
     return packed_documents(docs)
 
 

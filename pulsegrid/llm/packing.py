@@ -131,14 +131,14 @@ def pack_documents(
 
 
 def packed_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
-    """Pieces of the documents with a checksum in place of their ids; ``folder`` holds the vocabularies."""
+    """Pieces of the documents with their ids and a checksum of these; ``folder`` holds the vocabularies."""
     vocabulary = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = pack_documents(docs, vocabulary)
     return pieces.select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", "ids", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
 
 
 def corpus_packing(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into sequences of at most 1,024 tokens."""
-    return packed_documents(read_table(spark, root, "documents"))
+    """All documents packed into sequences of at most 1,024 tokens, with a checksum in place of the ids."""
+    return packed_documents(read_table(spark, root, "documents")).drop("ids")

@@ -5,9 +5,11 @@ import random
 import re
 
 import corpus_pipeline
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pulsegrid.llm.byte_bpe import load_vocabulary
 from pulsegrid.llm.license_scan import PHRASES, scan_licenses
 from pulsegrid.llm.piecewise_hash import compare_neighbours, edit_distances, fingerprints, likeness
 from pulsegrid.llm.quality import corpus_quality, score_quality
@@ -106,6 +108,14 @@ def test_pipeline_stages(spark, odd_docs, odd_rows, data_dir):
     assert {r.doc_id for r in corpus_pipeline.pack(spark, docs, "").collect()} == set(kept)
 
 
+def test_pipeline_returns_the_tokens(spark, vocabularies):
+    docs = spark.createDataFrame([(1, "some words " * 900), (2, "a é \U0001f600"), (3, "")], "doc_id long, text string")
+    bpe, ids = load_vocabulary(f"{vocabularies}/byte_bpe_50k.json"), {}
+    for piece in sorted(corpus_pipeline.pack(spark, docs, "").collect(), key=lambda p: (p.doc_id, p.start)):
+        ids.setdefault(piece.doc_id, []).extend(np.frombuffer(bytes(piece.ids), "<u4"))
+    assert {i: bpe.decode(np.array(x[:-1], np.int64)).decode() for i, x in ids.items()} == {r.doc_id: r.text for r in docs.collect()}
+
+
 def test_pipeline_on_documents(spark, data_dir):
     pieces = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
     assert 100 < pieces.select("doc_id").distinct().count() < 200
