@@ -33,8 +33,8 @@ TRAINING_ROWS = 20_000
 """Labelled rows from which the marks of toxic texts are learnt at most."""
 LEAST_EVIDENCE = 14.0
 """Log-likelihood ratio between a mark's share of toxic texts and that of all texts, so that few marks are chance."""
-LEAST_PART, LEAST_SHARE = 0.02, 0.8
-"""A mark stands in such a part of all toxic texts at least, and such a share of the texts with it are toxic."""
+DENSE = 0.018
+"""Part of a text's words that are marked in a usual toxic text; marks that stand further apart count for less."""
 BEGINNINGS = (4, 5, 6, 7)
 """Bytes of a word's beginning that count as a mark, besides the whole word."""
 TOXIC = 0.3
@@ -109,8 +109,8 @@ class Restorer:
         return _DISGUISED.sub(lambda m: self.word(m[0]), text)
 
 
-def marks(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashes of the words and word beginnings of each text, and the text of each."""
+def word_marks(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words and word beginnings, the number of the word that each is from, and the text of each word."""
     data, starts = text_bytes(pa.array(texts, pa.string()))
     data = lower_ascii(data)
     inside = _IN_WORD[data]
@@ -120,19 +120,25 @@ def marks(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     first[heads] = inside[heads]
     begins = np.flatnonzero(first)
     if not len(begins):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     letters = data[inside]
     at = (np.cumsum(inside) - 1)[begins]
     sizes = np.diff(np.append(at, len(letters)))
     place = np.minimum(np.arange(len(letters)) - np.repeat(at, sizes), 255)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_AT[(place << 8) | letters])))
     owner = np.searchsorted(starts, begins, side="right") - 1
-    hashes, owners = [mix(sums[at + sizes] - sums[at])], [owner]
+    hashes, words = [mix(sums[at + sizes] - sums[at])], [np.arange(len(at))]
     for size in BEGINNINGS:
-        long = sizes > size
+        long = np.flatnonzero(sizes > size)
         hashes.append(mix(sums[at[long] + size] - sums[at[long]] + np.uint64(size)))
-        owners.append(owner[long])
-    hashes, owners = np.concatenate(hashes), np.concatenate(owners)
+        words.append(long)
+    return np.concatenate(hashes), np.concatenate(words), owner
+
+
+def marks(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes of the words and word beginnings of each text, and the text of each."""
+    hashes, words, owner = word_marks(texts)
+    owners = owner[words]
     order = np.lexsort((hashes, owners))
     hashes, owners = hashes[order], owners[order]
     new = np.ones(len(hashes), bool)
@@ -171,14 +177,13 @@ def toxic_marks(docs: DataFrame, labels: DataFrame, model: np.ndarray, limit: in
 
     counts = training_rows(docs, labels, "toxic", FOLDS, HELD_OUT, limit).mapInArrow(run, "mark long, toxic long, texts long")
     sums = counts.groupBy("mark").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
-    share = F.col("toxic") / (F.col("texts") + 1)
-    rows = sums.where((F.col("mark") == _ALL) | (share >= LEAST_SHARE) & (F.col("toxic") > 3)).collect()  # bounded by the sample
+    rows = sums.where((F.col("mark") == _ALL) | (F.col("toxic") > 3)).collect()  # bounded by the sample
     every, toxic_texts = next(((n, t) for mark, t, n in rows if mark == _ALL), (0, 0))
     usual = toxic_texts / max(every, 1)
     rows = [
         (mark, t / (n + 1))
         for mark, t, n in rows
-        if mark != _ALL and t >= LEAST_PART * toxic_texts and _evidence(t, n, usual) >= LEAST_EVIDENCE
+        if mark != _ALL and t > usual * n and _evidence(t, n, usual) >= LEAST_EVIDENCE
     ]
     hashes = np.array([m for m, _ in rows], np.int64).view(np.uint64)
     order = np.argsort(hashes)
@@ -188,8 +193,10 @@ def toxic_marks(docs: DataFrame, labels: DataFrame, model: np.ndarray, limit: in
 def score_toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> DataFrame:
     """Score all texts for toxicity; higher means that label 1 is likelier.
 
-    The score is the chance that at least one mark in the restored text is
-    right. Returns for each row ``doc_id``, ``held_out`` (its label is never
+    The score is the chance that the surest mark in the restored text is right.
+    Its odds are those of the labelled texts with the mark, and less where few of
+    the text's words are marked: long clean texts have an odd mark by chance.
+    Returns for each row ``doc_id``, ``held_out`` (its label is never
     learnt), ``score``, ``predicted`` (1 from a score of 0.3 on) and
     ``n_restored`` (disguised words). Only the text is looked at. Null and empty
     texts score 0, as do all texts without labelled rows to learn from. A null
@@ -197,17 +204,22 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROW
     """
     model = character_model(docs)
     known, share = toxic_marks(docs, labels, model, limit)
-    doubt = np.log1p(-np.minimum(share, 0.999))
+    share = np.minimum(share, 0.999)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(model)
         for rows in slices(batches):
             texts = [t or "" for t in rows["text"].to_pylist()]
             changes = [_DISGUISED.subn(lambda m: restorer.word(m[0]), t) for t in texts]
-            found, owner = marks([t for t, _ in changes])
+            found, word, owner = word_marks([t for t, _ in changes])
             at = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
             hit = known[at] == found if len(known) else np.zeros(len(found), bool)
-            score = -np.expm1(np.bincount(owner[hit], doubt[at[hit]], minlength=len(texts)))
+            sure, surest = np.zeros(len(owner)), np.zeros(len(texts))
+            np.maximum.at(sure, word[hit], share[at[hit]])
+            np.maximum.at(surest, owner, sure)
+            marked, words = (np.bincount(x, minlength=len(texts)) for x in (owner[sure > 0], owner))
+            odds = surest / (1 - surest) * np.minimum(marked / np.maximum(words, 1) / DENSE, 1)
+            score = odds / (1 + odds)
             yield pa.RecordBatch.from_arrays(
                 [
                     rows["doc_id"], rows["held_out"], pa.array(score), pa.array((score >= TOXIC).astype(np.int32)),

@@ -82,6 +82,15 @@ def test_held_out_labels(spark, data_dir, job, target, ranked, right):
     assert found[0] >= ranked and found[1] >= right
 
 
+def test_toxic_texts_are_found_in_all_languages(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    toxic = spark.read.parquet(f"{folder}/labels.parquet").where("toxic = 1").select("doc_id")
+    languages = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
+    rows = corpus_toxicity(spark, folder).where("held_out").join(toxic, "doc_id").join(languages, "doc_id")
+    found = {r.lang: (r.found, r.texts) for r in rows.groupBy("lang").agg(F.sum("predicted").alias("found"), F.count("*").alias("texts")).collect()}
+    assert len(found) == 4 and all(n >= 0.9 * texts for n, texts in found.values()), found
+
+
 def test_scores_of_odd_rows(spark, odd_docs, odd_rows, no_docs):
     labels = spark.createDataFrame([(3, 1, None), (None, 0, 1), (10, None, 0)], "doc_id long, quality int, toxic int")
     for score in (score_quality, score_toxicity):
