@@ -11,12 +11,12 @@ from pulsegrid.functions.parsing import (
     trim_spaces_tabs,
     trim_white,
 )
-from pulsegrid.functions.payload import decoded_columns, encode_payload, payload_map
+from pulsegrid.functions.payload import decode_payloads, encode_payload
 from pulsegrid.functions.rounding import half_up_cents, round_display, round_half_up_exact
 
 __all__ = [
     "as_timestamp", "clock_label", "hour_of", "minute_of", "floor_to", "nan_to_null",
     "parse_decimal", "parse_epoch_second", "parse_single", "stamp_date", "trim_spaces_tabs",
-    "trim_white", "decoded_columns", "encode_payload", "payload_map", "half_up_cents",
+    "trim_white", "decode_payloads", "encode_payload", "half_up_cents",
     "round_display", "round_half_up_exact",
 ]

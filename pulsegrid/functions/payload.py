@@ -9,7 +9,9 @@ their text, so a quoted number and a bare number decode alike.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.parsing import col_of, parse_decimal
@@ -86,44 +88,36 @@ def encode_payload(timestamp, server_id, metric, value, plain_metric: bool = Fal
     )
 
 
-def payload_map(value) -> Column:
-    """Payload bytes (or text) parsed as a JSON object of text fields; NULL if not one object.
-
-    The parser stops after the first value, so the text is read as the only
-    element of an array: anything else before the closing bracket is an error.
-    """
-    array = F.concat(F.lit("["), col_of(value).cast("string"), F.lit("]"))
-    parsed = F.from_json(array, "array<map<string,string>>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(parsed) == 1, parsed[0])
-
-
-def field(m: Column, name: str) -> Column:
-    """Text of one payload field; NULL when the field is absent or null."""
-    return m.getItem(name)
-
-
-def has_field(m: Column, name: str) -> Column:
-    """Whether the payload object has the key at all (a JSON null counts)."""
-    return F.map_contains_key(m, F.lit(name))
-
-
-def value_number(m: Column) -> Column:
+def value_number(fields) -> Column:
     """The value field when it is a JSON number or a string holding a decimal number."""
-    return parse_decimal(m.getItem("value"))
+    return parse_decimal(col_of(fields).getItem("value"))
+
 
+def decode_payloads(messages: DataFrame, value: str = "value", keep: Sequence[str | Column] = ()) -> DataFrame:
+    """The payload fields of messages, next to the columns in ``keep``.
 
-def decoded_columns(value="value") -> list[Column]:
-    """Standard decoded view of a payload column.
+    Adds ``decoded`` (whether the text is one JSON object), ``event_time``,
+    ``server_id``, ``metric``, ``has_metric_key`` (a JSON null counts) and
+    ``value_num``.  The parsed object is a column of its own before its fields are
+    read, so each text is parsed once however many fields follow.
 
-    Returns ``decoded``, ``event_time``, ``server_id``, ``metric``,
-    ``has_metric_key`` and ``value_num``.
+    The parser stops after the first value, so the text is read as the only
+    element of an array: anything else before the closing bracket is an error.
     """
-    m = payload_map(value)
-    return [
-        m.isNotNull().alias("decoded"),
-        m.getItem("timestamp").alias("event_time"),
-        m.getItem("server_id").alias("server_id"),
-        m.getItem("metric").alias("metric"),
-        F.coalesce(has_field(m, "metric"), F.lit(False)).alias("has_metric_key"),
-        value_number(m).alias("value_num"),
-    ]
+    array = F.concat(F.lit("["), F.col(value).cast("string"), F.lit("]"))
+    parsed = F.from_json(array, "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    read = messages.select(*keep, parsed.alias("_parsed"))
+    kept = read.columns[:-1]
+    # Filters on the fields don't move below an explode, where they would parse the text again.
+    only = F.when(F.size("_parsed") == 1, F.col("_parsed")[0])
+    read = read.select(*kept, F.explode(F.array(only)).alias("_fields"))
+    fields = F.col("_fields")
+    return read.select(
+        *kept,
+        fields.isNotNull().alias("decoded"),
+        fields.getItem("timestamp").alias("event_time"),
+        fields.getItem("server_id").alias("server_id"),
+        fields.getItem("metric").alias("metric"),
+        F.coalesce(F.map_contains_key(fields, F.lit("metric")), F.lit(False)).alias("has_metric_key"),
+        value_number(fields).alias("value_num"),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.parsing import nan_to_null, parse_epoch_second, stamp_date
-from pulsegrid.functions.payload import decoded_columns, encode_payload
+from pulsegrid.functions.payload import decode_payloads, encode_payload
 
 # The four metrics of a wide sample, in publishing order, with their columns.
 METRIC_COLUMNS = (("cpu", "cpu_pct"), ("mem", "mem_pct"), ("net", "net_in"), ("disk", "disk_io"))
@@ -63,11 +63,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     Output: topic, partition, offset, broker_time, decoded, event_time,
     server_id, metric, has_metric_key, value_num, second, payload.
     """
-    decoded = messages.select(
-        "topic", "partition", "offset", F.col("timestamp").alias("broker_time"),
-        *decoded_columns("value"),
-        F.col("value").cast("string").alias("payload"),
-    )
+    position = ["topic", "partition", "offset", F.col("timestamp").alias("broker_time")]
+    decoded = decode_payloads(messages, keep=[*position, F.col("value").cast("string").alias("payload")])
     return decoded.withColumn("second", parse_epoch_second("event_time"))
 
 

@@ -20,14 +20,13 @@ from pulsegrid.functions.labels import hour_of, minute_of
 from pulsegrid.functions.sql_text import sql_decimal, sql_second
 from pulsegrid.operators.pairing import dedup_samples, typed_samples
 from pulsegrid.operators.windows import explode_windows
+from pulsegrid.session import materialize
 from pulsegrid.sources.schemas import LANDED_LAYOUT
 from pulsegrid.sources.tables import read_landed, read_wide
 
 METRICS = ("cpu", "mem", "net", "disk")
 # Histogram bin widths per metric.
 BIN_WIDTHS = {"cpu": 5.0, "mem": 5.0, "net": 250.0, "disk": 250.0}
-# Split second of the learned-limit job: 2026-03-02 12:00:00 UTC.
-DEFAULT_SPLIT_SECOND = 1772452800
 
 
 def typed_landed(spark: SparkSession, root: str, metrics=METRICS) -> DataFrame:
@@ -129,29 +128,30 @@ def shared_ids(cpu_samples: DataFrame) -> DataFrame:
     return agg.withColumn("shared", F.col("conflicting_seconds") > F.col("seconds") * F.lit(0.01))
 
 
-def gaps(cpu_samples: DataFrame, limit: int = 15, bucket_seconds: int = 86400) -> DataFrame:
-    """Stretches longer than ``limit`` seconds between consecutive distinct seconds of a server.
+def series_gaps(seconds: DataFrame, keys: list[str], limit: int, bucket_seconds: int = 86400) -> DataFrame:
+    """Neighbouring seconds of each series (``keys``) that are more than ``limit`` apart.
 
-    Seconds are reduced to distinct values first (a server then holds at most
-    one row per second), and ordered within (server, day) windows, so no task
-    holds more than a day of one server.  Gaps that cross a day boundary come
-    from a per-day summary (first and last second of each server-day), which
-    is ordered per server and is small.
+    Seconds are ordered within (series, day) windows, so no task orders more
+    than a day of one series.  Gaps that cross a day boundary come from a
+    per-day summary (first and last second), which is ordered per series and is
+    small.  Output: the keys, gap_start, gap_end, gap_seconds.
     """
+    seconds = seconds.select(*keys, "second").withColumn("bucket", F.floor(F.col("second") / F.lit(bucket_seconds)))
+    within = Window.partitionBy(*keys, "bucket").orderBy("second")
+    inner = seconds.select(*keys, "second", F.lead("second").over(within).alias("next_second"))
+    days = seconds.groupBy(*keys, "bucket").agg(F.min("second").alias("first"), F.max("second").alias("last"))
+    next_day = F.lead("first").over(Window.partitionBy(*keys).orderBy("bucket"))
+    across = days.select(*keys, F.col("last").alias("second"), next_day.alias("next_second"))
+    apart = F.col("next_second") - F.col("second")
+    return inner.unionByName(across).filter(apart > F.lit(limit)).select(
+        *keys, F.col("second").alias("gap_start"), F.col("next_second").alias("gap_end"), apart.alias("gap_seconds"))
+
+
+def gaps(cpu_samples: DataFrame, limit: int = 15, bucket_seconds: int = 86400) -> DataFrame:
+    """Stretches longer than ``limit`` seconds between consecutive distinct seconds of a server."""
     seconds = (cpu_samples.filter(F.col("server_id").isNotNull() & F.col("second").isNotNull())
-               .select("server_id", "second").distinct()
-               .withColumn("bucket", F.floor(F.col("second") / F.lit(bucket_seconds))))
-    within = Window.partitionBy("server_id", "bucket").orderBy("second")
-    inner = seconds.select("server_id", "second", F.lead("second").over(within).alias("next_second"))
-    days = seconds.groupBy("server_id", "bucket").agg(F.min("second").alias("first"),
-                                                      F.max("second").alias("last"))
-    across = days.select("server_id", F.col("last").alias("second"),
-                         F.lead("first").over(Window.partitionBy("server_id").orderBy("bucket"))
-                         .alias("next_second"))
-    pairs = inner.unionByName(across).filter(F.col("next_second").isNotNull())
-    return pairs.filter((F.col("next_second") - F.col("second")) > F.lit(limit)).select(
-        "server_id", F.col("second").alias("gap_start"), F.col("next_second").alias("gap_end"),
-        (F.col("next_second") - F.col("second")).alias("gap_seconds"))
+               .select("server_id", "second").distinct())
+    return series_gaps(seconds, ["server_id"], limit, bucket_seconds)
 
 
 def minute_stats(dedup: DataFrame) -> DataFrame:
@@ -291,15 +291,21 @@ def ewma(dedup: DataFrame, alpha: float = 0.3, bucket_seconds: int = 86400) -> D
     return rows.join(carries, keys).groupBy(*keys).applyInPandas(smooth_day, EWMA_SCHEMA)
 
 
-def learned_limit_alerts(dedup: DataFrame, split_second: int = DEFAULT_SPLIT_SECOND,
+def learned_limit_alerts(dedup: DataFrame, split_second: int | None = None,
                          size: int = 30, slide: int = 10) -> DataFrame:
     """Per-server limits learned before ``split_second`` (nearest-rank p99), applied after it.
 
-    Scoring windows start at multiples of ``slide`` at or after the split.
+    Scoring windows start at multiples of ``slide`` at or after the split.  By
+    default the split is the first such multiple from the middle of the data's
+    time range on.
     """
     rows = dedup.filter(F.col("second").isNotNull() & F.col("value").isNotNull()
                         & F.col("server_id").isNotNull()).select(
         F.col("table_name").alias("metric"), "server_id", "second", "value")
+    if split_second is None:
+        rows = materialize(rows, "timed-samples")
+        ends = rows.agg(F.min("second"), F.max("second")).first()
+        split_second = -(-((ends[0] or 0) + (ends[1] or 0)) // (2 * slide)) * slide
     training = rows.filter(F.col("second") < F.lit(split_second))
     limits = training.groupBy("metric", "server_id").agg(
         F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY value)").alias("threshold"))
@@ -396,7 +402,7 @@ def ewma_smoothed_series(spark: SparkSession, root: str, alpha: float = 0.3) ->
 
 
 def baseline_threshold_alerts(spark: SparkSession, root: str,
-                              split_second: int = DEFAULT_SPLIT_SECOND) -> DataFrame:
+                              split_second: int | None = None) -> DataFrame:
     """Windows whose peak exceeds the server's learned limit."""
     return learned_limit_alerts(deduped_landed(spark, root), split_second)
 
@@ -408,7 +414,7 @@ def server_id_variants(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL (DuckDB, tables registered as views by name) ------------------
 
-_TYPED_SQL = f"""
+TYPED_SAMPLES_CTE = f"""
 typed AS (
   SELECT 'cpu' AS table_name, ts AS time_text, server_id, cpu_pct AS value_text FROM cpu_landed
   UNION ALL SELECT 'mem', ts, server_id, mem_pct FROM mem_landed
@@ -421,7 +427,7 @@ dd AS (SELECT table_name, time_text, server_id, {sql_second('time_text')} AS sec
 
 # Rows failing validation.
 LANDED_ROW_REJECTS_SQL = f"""
-WITH {_TYPED_SQL}
+WITH {TYPED_SAMPLES_CTE}
 SELECT table_name, time_text, server_id, value_text, second IS NULL AS bad_time,
        value_text IS NOT NULL AND value IS NULL AS bad_value, server_id IS NULL AS null_server
 FROM ty WHERE second IS NULL OR (value_text IS NOT NULL AND value IS NULL) OR server_id IS NULL
@@ -429,7 +435,7 @@ FROM ty WHERE second IS NULL OR (value_text IS NOT NULL AND value IS NULL) OR se
 
 # Repeated sample keys.
 DUPLICATE_SAMPLE_KEYS_SQL = f"""
-WITH {_TYPED_SQL}
+WITH {TYPED_SAMPLES_CTE}
 SELECT table_name, time_text, server_id, count(*) AS rows, count(DISTINCT value) AS distinct_values,
        min(value) AS min_value, max(value) AS max_value, count(DISTINCT value) > 1 AS conflicting
 FROM ty GROUP BY table_name, time_text, server_id HAVING count(*) > 1
@@ -437,13 +443,13 @@ FROM ty GROUP BY table_name, time_text, server_id HAVING count(*) > 1
 
 # One sample per key.
 DEDUP_LANDED_SAMPLES_SQL = f"""
-WITH {_TYPED_SQL}
+WITH {TYPED_SAMPLES_CTE}
 SELECT table_name, time_text, server_id, second, value, rows FROM dd
 """
 
 # Activity per table and server.
 SERVER_ACTIVITY_SQL = f"""
-WITH {_TYPED_SQL}
+WITH {TYPED_SAMPLES_CTE}
 SELECT table_name, server_id, count(*) AS rows, count(DISTINCT second) AS distinct_seconds,
        min(second) AS first_second, max(second) AS last_second,
        count(*) FILTER (WHERE value IS NULL) AS missing_values,
@@ -490,7 +496,7 @@ SELECT server_id, second AS gap_start, nxt AS gap_end, nxt - second AS gap_secon
 
 # One-minute statistics.
 MINUTE_METRIC_STATS_SQL = f"""
-WITH {_TYPED_SQL}
+WITH {TYPED_SAMPLES_CTE}
 SELECT table_name AS metric, server_id, make_timestamp((second - second % 60) * 1000000) AS minute,
        count(*) AS samples, count(value) AS valued, min(value) AS min_value, max(value) AS max_value,
        avg(value) AS avg_value
@@ -499,7 +505,7 @@ FROM dd WHERE second IS NOT NULL GROUP BY ALL
 
 # Hourly fleet statistics.
 HOURLY_FLEET_ROLLUP_SQL = f"""
-WITH {_TYPED_SQL},
+WITH {TYPED_SAMPLES_CTE},
 x AS (SELECT table_name AS metric, make_timestamp((second - second % 3600) * 1000000) AS hour, server_id, value
       FROM dd WHERE second IS NOT NULL AND value IS NOT NULL),
 s AS (SELECT metric, hour, count(*) AS samples, count(DISTINCT server_id) AS servers, avg(value) AS avg_value,
@@ -513,7 +519,7 @@ FROM s LEFT JOIN t ON s.metric = t.metric AND s.hour = t.hour
 
 # Fixed-bin histograms.
 METRIC_HISTOGRAMS_SQL = f"""
-WITH {_TYPED_SQL},
+WITH {TYPED_SAMPLES_CTE},
 x AS (SELECT table_name AS metric, server_id, value,
              CASE WHEN table_name IN ('cpu', 'mem') THEN 5.0 ELSE 250.0 END AS width FROM dd WHERE value IS NOT NULL)
 SELECT metric, floor(value / width) * width AS bin_low, floor(value / width) * width + width AS bin_high,
@@ -523,7 +529,7 @@ FROM x GROUP BY metric, floor(value / width) * width, width
 
 # Z-score outliers.
 ZSCORE_OUTLIERS_SQL = f"""
-WITH {_TYPED_SQL},
+WITH {TYPED_SAMPLES_CTE},
 x AS (SELECT table_name AS metric, server_id, time_text, second, value FROM dd
       WHERE value IS NOT NULL AND server_id IS NOT NULL),
 g AS (SELECT metric, server_id, avg(value) AS mean, stddev_pop(value) AS deviation FROM x GROUP BY ALL),
@@ -534,13 +540,14 @@ SELECT metric, server_id, time_text, second, value, mean, deviation, z FROM z WH
 
 # Learned per-server limits applied after the split second.
 BASELINE_THRESHOLD_ALERTS_SQL = f"""
-WITH {_TYPED_SQL},
+WITH {TYPED_SAMPLES_CTE},
 x AS (SELECT table_name AS metric, server_id, second, value FROM dd
       WHERE second IS NOT NULL AND value IS NOT NULL AND server_id IS NOT NULL),
-lim AS (SELECT metric, server_id, quantile_disc(value, 0.99) AS threshold FROM x
-        WHERE second < {DEFAULT_SPLIT_SECOND} GROUP BY ALL),
-sc AS (SELECT * FROM x WHERE second >= {DEFAULT_SPLIT_SECOND}),
-spine AS (SELECT unnest(range({DEFAULT_SPLIT_SECOND}, (SELECT coalesce(max(second), 0) + 1 FROM sc), 10)) AS s),
+cut AS (SELECT (ceil((min(second) + max(second)) / 20.0) * 10)::BIGINT AS split FROM x),
+lim AS (SELECT metric, server_id, quantile_disc(value, 0.99) AS threshold FROM x, cut
+        WHERE second < split GROUP BY metric, server_id),
+sc AS (SELECT x.* FROM x, cut WHERE second >= split),
+spine AS (SELECT unnest(range(split, (SELECT coalesce(max(second), 0) + 1 FROM sc), 10)) AS s FROM cut),
 pk AS (SELECT metric, server_id, s, count(*) AS samples, max(value) AS peak
        FROM sc JOIN spine ON sc.second >= spine.s AND sc.second < spine.s + 30 GROUP BY ALL)
 SELECT pk.metric, pk.server_id, s AS win_start, s + 30 AS win_end, samples, peak, threshold

@@ -10,13 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from pulsegrid.sources.csv_io import EXACT_TEXT
+
 
 def write_report(report: DataFrame, path: str, single_file: bool = True, fmt: str = "csv") -> int:
     """Overwrite ``path`` with the report and return the number of rows written.
 
     The count is taken with ``observe`` while writing, so the report is
     computed once.  Empty strings and NULLs stay distinct in CSV text: an
-    empty string is written as ``""`` and NULL as nothing.
+    empty string is written as ``""`` and NULL as nothing.  A single file keeps
+    the report's order: rows are numbered by it before they meet in one task.
     """
     from pyspark.sql import Observation
     from pyspark.sql import functions as F
@@ -24,12 +27,11 @@ def write_report(report: DataFrame, path: str, single_file: bool = True, fmt: st
     obs = Observation("report_rows")
     out = report.observe(obs, F.count(F.lit(1)).alias("rows"))
     if single_file:
-        out = out.coalesce(1)
+        numbered = out.withColumn("_place", F.monotonically_increasing_id())
+        out = numbered.repartition(1).sortWithinPartitions("_place").drop("_place")
     writer = out.write.mode("overwrite")
     if fmt == "csv":
-        # Server ids are written exactly, surrounding spaces included.
-        (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
-         .option("ignoreTrailingWhiteSpace", False).csv(path))
+        writer.options(**EXACT_TEXT).csv(path)
     else:
         writer.format(fmt).save(path)
     return int(obs.get.get("rows", 0))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions import (
     clock_label,
-    decoded_columns,
+    decode_payloads,
     encode_payload,
     half_up_cents,
     parse_decimal,
@@ -80,7 +80,7 @@ def test_decode_undoes_encode(spark, rows):
     texts = [r[0] for r in enc.collect()]
     for text, row in zip(texts, rows):
         assert list(json.loads(text).keys()) == ["timestamp", "server_id", "metric", "value"]
-    dec = enc.select(*decoded_columns("payload")).collect()
+    dec = decode_payloads(enc, "payload").collect()
     for d, (t, s, m, v) in zip(dec, rows):
         assert d.decoded and d.has_metric_key
         assert (d.event_time, d.server_id, d.metric) == (t, s, m)
@@ -94,7 +94,7 @@ def test_decode_tells_bad_payloads_apart(spark):
                 '{"metric": "mem", "value": "99.9"}', '{"metric": null, "value": 1}', '{"value": 2}',
                 '{"timestamp": "2026-03-02 ', "[1, 2]"]
     df = spark.createDataFrame([(p,) for p in payloads], "p string")
-    rows = df.select(*decoded_columns(F.col("p"))).collect()
+    rows = decode_payloads(df, "p").collect()
     assert [r.decoded for r in rows] == [True, True, True, True, False, False]
     assert [r.has_metric_key for r in rows] == [True, True, True, False, False, False]
     assert [r.value_num for r in rows] == [None, 99.9, 1.0, 2.0, None, None]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulsegrid import session
-from pulsegrid.functions.payload import decoded_columns
+from pulsegrid.functions.payload import decode_payloads
 from pulsegrid.functions.rounding import round_half_up_exact
 from pulsegrid.functions.sql_functions import register_sql_functions
 from pulsegrid.plans.cpu_mem import cpu_mem_report
@@ -49,7 +49,7 @@ def test_large_values_have_their_own_bins(spark):
 ])
 def test_only_json_objects_decode(spark, payload, metric):
     """The payloads are made up for the test."""
-    row = spark.createDataFrame([(payload,)], "value string").select(*decoded_columns()).first()
+    row = decode_payloads(spark.createDataFrame([(payload,)], "value string")).first()
     assert (row.decoded, row.metric) == (metric is not None, metric)
 
 
