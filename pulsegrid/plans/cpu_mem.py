@@ -95,14 +95,15 @@ def report_by_epoch(cpu: DataFrame, mem: DataFrame, settings: CpuMemSettings = C
 
 def cpu_mem_report(cpu: DataFrame, mem: DataFrame,
                    settings: CpuMemSettings = CpuMemSettings(), ordered: bool = True) -> DataFrame:
-    """Report 1 with clock labels, ordered by server_id then window_start text."""
-    rep = report_by_epoch(cpu, mem, settings).select(
+    """Report 1 with clock labels, ordered by server_id then window_start text (and the day, for equal labels)."""
+    rep = report_by_epoch(cpu, mem, settings)
+    rep = rep.orderBy("server_id", clock_label("win_start"), "win_start") if ordered else rep
+    return rep.select(
         "server_id",
         clock_label("win_start").alias("window_start"),
         clock_label("win_end").alias("window_end"),
         "avg_cpu", "avg_mem", "alert",
     )
-    return rep.orderBy("server_id", "window_start") if ordered else rep
 
 
 def cpu_mem_report_dated(cpu: DataFrame, mem: DataFrame,

@@ -10,7 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Observation, SparkSession
 
 
 def build_session(app_name: str = "pulsegrid", master: str | None = None, **conf: str) -> SparkSession:
@@ -77,3 +78,12 @@ def materialize(df, label: str):
     written = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(written)
     return spark.read.parquet(path)
+
+
+def observed_rows(observation: Observation) -> int:
+    """The count named ``rows`` of an observation whose query has ended."""
+    try:
+        return int(observation.get["rows"])
+    except Py4JJavaError:
+        # Adaptive execution leaves an empty result's observation out of the plan, and reading it then fails.
+        return 0

@@ -8,8 +8,10 @@ ordered report, so part files read back in name order keep the order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from pulsegrid.session import observed_rows
 from pulsegrid.sources.csv_io import EXACT_TEXT
 
 
@@ -21,9 +23,6 @@ def write_report(report: DataFrame, path: str, single_file: bool = True, fmt: st
     empty string is written as ``""`` and NULL as nothing.  A single file keeps
     the report's order: rows are numbered by it before they meet in one task.
     """
-    from pyspark.sql import Observation
-    from pyspark.sql import functions as F
-
     obs = Observation("report_rows")
     out = report.observe(obs, F.count(F.lit(1)).alias("rows"))
     if single_file:
@@ -34,7 +33,14 @@ def write_report(report: DataFrame, path: str, single_file: bool = True, fmt: st
         writer.options(**EXACT_TEXT).csv(path)
     else:
         writer.format(fmt).save(path)
-    return int(obs.get.get("rows", 0))
+    return observed_rows(obs)
+
+
+def read_report_file(spark: SparkSession, path: str) -> DataFrame:
+    """A report written as a single CSV file, all fields as text, with ``line``: each record's place in it from 1."""
+    # A file whose text may hold line breaks is read by one task, so its rows are numbered in order.
+    rows = spark.read.options(**EXACT_TEXT, multiLine=True).csv(path)
+    return rows.withColumn("line", F.monotonically_increasing_id() + 1)
 
 
 def write_quarantine(rejects: DataFrame, path: str) -> None:

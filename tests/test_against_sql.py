@@ -7,7 +7,7 @@ The odd tables carry NULLs, repeated rows, repeated keys and malformed text.
 
 import pytest
 
-from pulsegrid.plans import alert_views, chain, cpu_mem, landed, messages, net_disk
+from pulsegrid.plans import alert_views, chain, cpu_mem, delivery, history, landed, messages, net_disk
 from pulsegrid.streaming import jobs as streams
 from support import assert_same_rows
 
@@ -70,6 +70,11 @@ CASES = [
     (streams.stream_replay_dedup, streams.STREAM_REPLAY_DEDUP_SQL),
     (streams.stream_minute_message_counts, streams.STREAM_MINUTE_MESSAGE_COUNTS_SQL),
     (streams.stream_lateness_monitor, streams.STREAM_LATENESS_MONITOR_SQL),
+    (history.sample_gaps_all_metrics, history.SAMPLE_GAPS_ALL_METRICS_SQL),
+    (history.memory_leak_forecast, history.MEMORY_LEAK_FORECAST_SQL),
+    (history.wide_metric_history, history.WIDE_METRIC_HISTORY_SQL),
+    (delivery.republish_missing_messages, delivery.REPUBLISH_MISSING_MESSAGES_SQL),
+    (delivery.late_message_alert_changes, delivery.LATE_MESSAGE_ALERT_CHANGES_SQL),
 ]
 
 
