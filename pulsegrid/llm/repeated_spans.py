@@ -35,6 +35,8 @@ from pulsegrid.session import materialize
 
 _PHRASE_GRAM, _PHRASE_WINDOW = 8, 32
 """Phrases end where a piece of 8 bytes has the smallest hash of 32 places."""
+LEADER_PART = 4
+"""Leaders have this fraction of the strings' length: shorter ones stand further apart, but meet by chance more often."""
 MOST_STRETCHES = 1000
 """Different stretches with one leader that are compared in one task at most."""
 
@@ -60,8 +62,11 @@ def _stretches(data: np.ndarray, starts: np.ndarray, length: int, piece: int) ->
     return text, first - starts[text], count, grams[leaders[first]], content
 
 
-def shared_strings(stretches: list[bytes], length: int) -> list[np.ndarray]:
-    """For each stretch, the places where a string of ``length`` bytes starts that also starts elsewhere."""
+def shared_strings(stretches: list[bytes], length: int, copies_only: bool = False) -> list[np.ndarray]:
+    """For each stretch, the places where a string of ``length`` bytes starts that also starts elsewhere.
+
+    With ``copies_only``, the first place of each string is left out.
+    """
     sizes = np.fromiter(map(len, stretches), np.int64, len(stretches))
     starts = np.concatenate(([0], np.cumsum(sizes)))
     data = np.frombuffer(b"".join(stretches), np.uint8)
@@ -101,8 +106,11 @@ def shared_strings(stretches: list[bytes], length: int) -> list[np.ndarray]:
     fits[np.concatenate([np.arange(a, b - length + 1) for a, b in zip(starts, starts[1:])])] = True
     likely = np.flatnonzero((np.cumsum(near)[:-1] > 0) & fits)
     strings = gram_hashes(data, length)[likely]
-    _, number, count = np.unique(strings, return_inverse=True, return_counts=True)
-    found = likely[count[number] > 1]
+    _, original, number, count = np.unique(strings, return_index=True, return_inverse=True, return_counts=True)
+    repeated = count[number] > 1
+    if copies_only:
+        repeated[original] = False
+    found = likely[repeated]
     cuts = np.searchsorted(found, starts)
     return [found[a:b] - s for a, b, s in zip(cuts, cuts[1:], starts)]
 
@@ -115,12 +123,13 @@ def _runs(places: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(places[np.append(0, cut + 1)].tolist(), places[np.append(cut, len(places) - 1)].tolist()))
 
 
-def _meet(texts: DataFrame, length: int, piece: int) -> tuple[DataFrame, DataFrame]:
+def _meet(texts: DataFrame, length: int, piece: int, copies_only: bool, carry: bool = False) -> tuple[DataFrame, DataFrame]:
     """Bring together the stretches of ``texts`` that have the same leader of ``piece`` bytes.
 
     ``texts`` has ``text_key``, ``text`` and ``begin``, the place of ``text`` in the
-    whole text. Returns the stretches that are repeated as a whole, and one
-    example of each different stretch whose leader others have too.
+    whole text. Returns the stretches that are repeated as a whole (with ``copies_only``,
+    all but the original of each), and the original of each different stretch whose leader others
+    have too, with its bytes if ``carry`` is set.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,91 +138,95 @@ def _meet(texts: DataFrame, length: int, piece: int) -> tuple[DataFrame, DataFra
             if len(data) < length:
                 continue
             text, first, count, leader, content = _stretches(data, starts, length, piece)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    rows["text_key"].take(pa.array(text)), pa.array(leader.view(np.int64)), pa.array(content.view(np.int64)),
-                    pa.array(first + rows["begin"].to_numpy()[text]), pa.array(count.astype(np.int32)),
-                ],
-                ["text_key", "leader", "content", "first", "starts"],
-            )
+            columns = [
+                rows["text_key"].take(pa.array(text)), pa.array(leader.view(np.int64)), pa.array(content.view(np.int64)),
+                pa.array(first + rows["begin"].to_numpy()[text]), pa.array(count.astype(np.int32)),
+            ]
+            if carry:
+                begins = (first + starts[text]).tolist()
+                columns.append(pa.array([data[i : i + n].tobytes() for i, n in zip(begins, (count + length - 1).tolist())], pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, names)
 
-    schema = "text_key long, leader long, content long, first long, starts int"
+    schema = "text_key long, leader long, content long, first long, starts int" + ", stretch binary" * carry
+    names = [c.split()[0] for c in schema.split(", ")]
     stretches = materialize(texts.select("text_key", "begin", "text").mapInArrow(describe, schema), "stretches")
+    place = F.struct("text_key", "first")
     leaders = stretches.groupBy("leader").agg(
         F.count("*").alias("places"), (F.min("content") < F.max("content")).alias("differ")
     )
     # Written first, so that the join can split a leader with very many stretches over tasks.
     leaders = materialize(leaders.where("places > 1").drop("places"), "leaders")
     met = materialize(stretches.join(leaders, "leader"), "met-stretches")
-    differing = met.where("differ")
-    example = F.min(F.struct("text_key", "first", "starts")).alias("example")
-    contents = differing.groupBy("leader", "content").agg(F.count("*").alias("copies"), example)
-    contents = materialize(contents.select("leader", "content", "copies", "example.*"), "contents")
-    whole = met.where("not differ").select("text_key", "first", "starts").unionByName(
-        differing.join(contents.where("copies > 1").select("leader", "content"), ["leader", "content"])
-        .select("text_key", "first", "starts")
-    )
-    return whole, contents
+    original = F.min(F.struct("text_key", "first", "starts", *["stretch"] * carry)).alias("original")
+    contents = met.groupBy("leader", "content", "differ").agg(F.count("*").alias("copies"), original)
+    contents = materialize(contents.select("leader", "content", "differ", "copies", "original.*"), "contents")
+    again = contents.where("copies > 1").select("leader", "content", place.alias("original"))
+    whole = met.join(again, ["leader", "content"])
+    if copies_only:
+        whole = whole.where(place != F.col("original"))
+    return whole.select("text_key", "first", "starts"), contents.where("differ").drop("differ")
 
 
-def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 400, copies_only: bool = False) -> DataFrame:
     """Where texts have strings of ``length`` bytes that also start anywhere else.
 
     Returns ``text_key`` (``xxhash64`` of the text) and ``spans``, an array of the
     first and last start of each run of such strings. Equal texts have one key
-    and so one row; texts without such strings have none.
+    and so one row; texts without such strings have none. With ``copies_only``, one
+    place of each string is left out: the first in the text with the smallest key.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["leader"], 2000):
             rows = table.combine_chunks()
-            found = shared_strings(rows["stretch"].to_pylist(), length)
+            found = shared_strings(rows["stretch"].to_pylist(), length, copies_only)
             spans = [
                 {"text_key": key, "begin": first + a, "end": first + b}
                 for key, first, copies, places in zip(
                     rows["text_key"].to_pylist(), rows["first"].to_pylist(), rows["copies"].to_pylist(), found
                 )
-                if copies == 1
+                if copies == 1 or copies_only
                 for a, b in _runs(places)
             ]
             if spans:
                 yield pa.RecordBatch.from_pylist(spans, pa.schema([(c, pa.int64()) for c in ("text_key", "begin", "end")]))
 
     texts = docs.where("text is not null").select("text", F.xxhash64("text").alias("text_key"))
-    stretch = F.expr(f"substring(cast(text AS binary), cast(first AS int) + 1, starts + {length - 1})")
-
-    def with_text(contents: DataFrame) -> DataFrame:
-        """The stretches with their bytes, once each however many copies their text has."""
-        found = texts.join(contents, "text_key").select("leader", "copies", "text_key", "first", stretch.alias("stretch"))
-        return found.dropDuplicates(["text_key", "first"])
-
-    whole, contents = _meet(texts.withColumn("begin", F.lit(0).cast("long")), length, length // 2)
+    whole, contents = _meet(texts.withColumn("begin", F.lit(0).cast("long")), length, length // LEADER_PART, copies_only)
     frequent = contents.groupBy("leader").agg(F.count("*").alias("contents")).where(F.col("contents") > MOST_STRETCHES)
-    frequent = materialize(frequent.select("leader"), "frequent-leaders")
+    frequent = materialize(frequent.select("leader", F.lit(True).alias("frequent")), "frequent-leaders")
+    # The texts are sent to their stretches once; from here on, stretches carry their bytes.
+    stretch = F.expr(f"substring(cast(text AS binary), cast(first AS int) + 1, starts + {length - 1})")
+    wanted = contents.join(frequent, "leader", "left")
+    cut = texts.join(wanted, "text_key").select("leader", "copies", "text_key", "first", "frequent", stretch.alias("stretch"))
+    cut = materialize(cut.dropDuplicates(["text_key", "first"]), "cut-stretches")
     compared = (
-        with_text(contents.join(frequent, "leader", "left_anti"))
+        cut.where("frequent IS NULL").drop("frequent")
         .repartition("leader")
-        .sortWithinPartitions("leader")
+        .sortWithinPartitions("leader", "text_key", "first")
         .mapInArrow(compare, "text_key long, begin long, end long")
     )
     if not frequent.isEmpty():
-        contents = contents.join(frequent, "leader", "left_semi")
+        cut = cut.where("frequent")
         for piece in (length - length // 20, length):  # a leader as long as the string is the string itself
-            parts = with_text(contents).select("text_key", F.col("first").alias("begin"), F.col("stretch").alias("text"))
-            repeated, contents = _meet(parts, length, piece)
+            parts = cut.select("text_key", F.col("first").alias("begin"), F.col("stretch").alias("text"))
+            repeated, cut = _meet(parts, length, piece, copies_only, carry=True)
             whole = whole.unionByName(repeated)
     copied = whole.select("text_key", F.col("first").alias("begin"), (F.col("first") + F.col("starts") - 1).alias("end"))
     spans = copied.unionByName(compared).distinct()
     return spans.groupBy("text_key").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, carry: tuple[str, ...] = ()) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, carry: tuple[str, ...] = (), copies_only: bool = False
+) -> DataFrame:
     """Take out every byte that lies in a string of ``length`` bytes which also starts anywhere else.
 
     Returns for each row ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``
     (removed runs), ``kept`` (the bytes that are left) and ``kept_text`` (the
     text without the characters of which all bytes were removed). All places of
-    a repeated string go, in the same text too. Strings never cross texts. A
+    a repeated string go, in the same text too; with ``copies_only``, one of them stays
+    (as far as no other string's copy covers it). Strings never cross texts. A
     null text is empty. The text of a repeated row is repeated as a whole.
     Columns named in ``carry`` come back in the struct ``row``; others are not read.
     """
@@ -248,7 +261,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, carry: tuple[str, ...] =
 
     row = F.struct("doc_id", *(c for c in carry if c != "doc_id")).alias("row")
     keyed = docs.select(row, "text", F.xxhash64("text").alias("text_key"))
-    found = keyed.join(repeated_spans(docs, length), "text_key", "left").select("row", "text", "spans")
+    found = keyed.join(repeated_spans(docs, length, copies_only), "text_key", "left").select("row", "text", "spans")
     result = StructType([found.schema["row"]])
     for name in ("n_bytes", "n_removed", "n_spans"):
         result = result.add(name, "long")

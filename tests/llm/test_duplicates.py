@@ -137,6 +137,35 @@ def test_passage_that_very_many_texts_share(spark, monkeypatch, tmp_path):
     assert all(int(f.name) <= 20 for f in tmp_path.iterdir())
 
 
+def _without_copies(rows, length):
+    """Each string stays where it stands first, going through the texts by their keys."""
+    seen, result = set(), []
+    for doc_id, _, text in sorted(rows, key=lambda r: r[1]):
+        text = text.encode()
+        covered = np.zeros(len(text), bool)
+        for i in range(len(text) - length + 1):
+            if text[i : i + length] in seen:
+                covered[i : i + length] = True
+            seen.add(text[i : i + length])
+        result.append((doc_id, np.frombuffer(text, np.uint8)[~covered].tobytes()))
+    return sorted(result)
+
+
+@pytest.mark.parametrize("most_stretches", [5, 1000])
+def test_one_copy_of_each_passage_stays(spark, odd_rows, monkeypatch, most_stretches):
+    monkeypatch.setattr(repeated_spans, "MOST_STRETCHES", most_stretches)
+    letters = np.random.default_rng(8)
+    words = ["".join(letters.choice(list("abcdefgh"), n)) for n in letters.integers(3, 8, 400)]
+    passages = [" ".join(letters.choice(words, 55)) for _ in range(3)]
+    texts = {t for _, t in odd_rows if t}
+    texts |= {f"{' '.join(letters.choice(words, 30))} {passages[i % 3]} {' '.join(letters.choice(words, 30))}" for i in range(40)}
+    docs = spark.createDataFrame(list(enumerate(sorted(texts))), "doc_id long, text string")
+    rows = [tuple(r) for r in docs.selectExpr("doc_id", "xxhash64(text)", "text").collect()]
+    found = remove_repeats(docs, 200, copies_only=True).collect()
+    assert sorted((r.doc_id, bytes(r.kept)) for r in found) == _without_copies(rows, 200)
+    assert [sum(p in r.kept_text for r in found) for p in passages] == [1, 1, 1]
+
+
 def test_repeated_passages_without_rows(no_docs, null_id_docs):
     assert remove_repeats(no_docs).count() == 0
     found = remove_repeats(null_id_docs, carry=("text",)).collect()
