@@ -7,7 +7,7 @@ never sends the job back to an earlier stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.exact_dedup import find_copies
@@ -25,11 +25,16 @@ def accept_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts, that with the largest id."""
-    kept = find_copies(docs).where("kept").select(F.col("doc_id").alias("kept_id"), "text_sha256").distinct()
-    digest = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
-    same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (digest == kept["text_sha256"])
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    """One document of each group of equal texts, that with the largest id.
+
+    Null texts equal empty ones. A row that is repeated stays once; a null id is smaller than all others.
+    """
+    def row(text_sha256: Column) -> Column:
+        return F.concat_ws(":", "doc_id", text_sha256)  # leaves out a null id
+
+    kept = find_copies(docs).where("kept").select(row(F.col("text_sha256")).alias("_row")).distinct()
+    keyed = docs.withColumn("_row", row(F.sha2(F.coalesce("text", F.lit("")), 256)))
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +45,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without passages of 400 bytes or more that stand elsewhere too."""
-    cut = remove_repeats(docs, carry=tuple(docs.columns))
+    """The documents with one copy left of each passage of 200 bytes or more (30 to 50 words) that stands in several places.
+
+    Null texts become empty.
+    """
     new = {"text": F.col("kept_text"), "n_chars": F.char_length("kept_text").cast("long")}
+    carry = tuple(c for c in docs.columns if c not in new)
+    cut = remove_repeats(docs, length=200, carry=carry, copies_only=True)
     return cut.select(*(new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
 
