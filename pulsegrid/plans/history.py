@@ -77,8 +77,8 @@ def metric_history(samples: DataFrame) -> DataFrame:
 
 
 def write_history(history: DataFrame, path: str) -> DataFrame:
-    """Replace the history table at ``path`` and return it; its files each hold a stretch of time, so readers of a period skip the others."""
-    history.repartitionByRange("second").sortWithinPartitions("second", "server_id").write.mode("overwrite").parquet(path)
+    """Write a new history table and return it; its files each hold a stretch of time, so readers of a period skip the others."""
+    history.repartitionByRange("second").sortWithinPartitions("second", "server_id").write.parquet(path)
     return history.sparkSession.read.parquet(path)
 
 

@@ -12,15 +12,17 @@ report under its name.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.labels import hour_of, minute_of
 from pulsegrid.functions.sql_text import sql_decimal, sql_second
 from pulsegrid.operators.pairing import dedup_samples, typed_samples
 from pulsegrid.operators.windows import explode_windows
-from pulsegrid.session import materialize
+from pulsegrid.session import fresh_work_path, materialize
 from pulsegrid.sources.schemas import LANDED_LAYOUT
 from pulsegrid.sources.tables import read_landed, read_wide
 
@@ -77,42 +79,20 @@ def activity(samples: DataFrame) -> DataFrame:
     )
 
 
-def compacted(spark: SparkSession, root: str, metrics=METRICS) -> DataFrame:
-    """Distinct whole rows of each landed table, without stray header lines."""
-    frames = []
-    for m in metrics:
-        table, time_col, value_col = LANDED_LAYOUT[m]
-        df = read_landed(spark, root, m)
-        cols = df.columns
-        header = None
-        for c in cols:
-            cond = F.coalesce(F.col(c) == F.lit(c), F.lit(False))
-            header = cond if header is None else (header & cond)
-        metric = F.col("metric") if "metric" in cols else F.lit(None).cast("string")
-        frames.append(df.filter(~header).select(
-            F.lit(m).alias("table_name"), F.col(time_col).alias("time_text"), "server_id",
-            metric.alias("metric"), F.col(value_col).alias("value_text")).distinct())
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def compacted(landed: DataFrame) -> DataFrame:
+    """Distinct whole rows of a landed table, without stray header lines."""
+    fields = [F.coalesce(F.col(c) == F.lit(c), F.lit(False)) for c in landed.columns]
+    return landed.filter(~reduce(Column.__and__, fields)).distinct()
 
 
 def write_compacted(spark: SparkSession, root: str, target: str, metrics=METRICS) -> None:
-    """Write compacted copies of the landed tables under ``target``, one folder per table.
+    """Write compacted copies of the landed tables under ``target``, one new folder per table.
 
     The original tables are left untouched; pointing readers at the new
     folders (or swapping them in a catalog) completes the rewrite.
     """
-    rows = compacted(spark, root, metrics)
     for m in metrics:
-        table, time_col, value_col = LANDED_LAYOUT[m]
-        cols = [F.col("time_text").alias(time_col), "server_id"]
-        if m in ("net", "disk"):
-            cols.append("metric")
-        cols.append(F.col("value_text").alias(value_col))
-        (rows.filter(F.col("table_name") == m).select(*cols)
-         .write.mode("overwrite").parquet(f"{target.rstrip('/')}/{table}"))
+        compacted(read_landed(spark, root, m)).write.parquet(f"{target.rstrip('/')}/{LANDED_LAYOUT[m][0]}")
 
 
 def shared_ids(cpu_samples: DataFrame) -> DataFrame:
@@ -355,9 +335,18 @@ def server_activity(spark: SparkSession, root: str) -> DataFrame:
     return activity(typed_landed(spark, root))
 
 
-def compact_landed_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct landed rows without stray header lines."""
-    return compacted(spark, root)
+def compact_landed_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The landed tables without repeated rows and stray header lines, written to ``target`` (by default the shared work folder)."""
+    target = target or fresh_work_path(spark, "compacted")
+    write_compacted(spark, root, target)
+    tables = []
+    for m in METRICS:
+        _, time_col, value_col = LANDED_LAYOUT[m]
+        rows = read_landed(spark, target, m)
+        metric = F.col("metric") if "metric" in rows.columns else F.lit(None).cast("string")
+        tables.append(rows.select(F.lit(m).alias("table_name"), F.col(time_col).alias("time_text"), "server_id",
+                                  metric.alias("metric"), F.col(value_col).alias("value_text")))
+    return reduce(DataFrame.unionByName, tables)
 
 
 def hot_server_split_check(spark: SparkSession, root: str) -> DataFrame:

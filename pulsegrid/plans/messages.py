@@ -24,6 +24,8 @@ from pulsegrid.operators.reshape import (
     typed_wide,
     unpivot_metrics,
 )
+from pulsegrid.session import fresh_work_path
+from pulsegrid.sources.report_sink import write_quarantine
 from pulsegrid.sources.tables import read_landed, read_messages, read_wide
 
 # Publishing date of the sample fleet, used when a caller gives none.
@@ -200,9 +202,9 @@ def decode_metric_messages(spark: SparkSession, root: str) -> DataFrame:
         "server_id", "metric", "value_num", "second")
 
 
-def message_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine list of messages the landing jobs cannot land."""
-    return rejected_messages(read_messages(spark, root))
+def message_rejects(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Messages the landing jobs cannot land, written to a quarantine table (by default in the shared work folder)."""
+    return write_quarantine(rejected_messages(read_messages(spark, root)), path or fresh_work_path(spark, "quarantine"))
 
 
 def metric_name_census(spark: SparkSession, root: str) -> DataFrame:

@@ -58,6 +58,12 @@ def shared_work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any file system that Spark reads."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def fresh_work_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared work folder for one run of a job."""
     return f"{shared_work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

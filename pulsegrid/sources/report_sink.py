@@ -43,6 +43,7 @@ def read_report_file(spark: SparkSession, path: str) -> DataFrame:
     return rows.withColumn("line", F.monotonically_increasing_id() + 1)
 
 
-def write_quarantine(rejects: DataFrame, path: str) -> None:
-    """Append rejected rows to a quarantine table (Parquet)."""
-    rejects.write.mode("append").parquet(path)
+def write_quarantine(rejects: DataFrame, path: str) -> DataFrame:
+    """Write the rejected rows as a new quarantine table and return it."""
+    rejects.write.parquet(path)
+    return rejects.sparkSession.read.parquet(path)

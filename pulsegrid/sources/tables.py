@@ -7,21 +7,18 @@ A *root* is a folder that holds one entry per table, either
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsegrid.session import path_exists
 from pulsegrid.sources.schemas import TABLE_SCHEMAS
 
 
-def table_path(root: str, name: str) -> str:
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Location of table ``name`` under ``root``."""
     root = root.rstrip("/")
     candidate = f"{root}/{name}.parquet"
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    return f"{root}/{name}"
+    return candidate if path_exists(spark, candidate) else f"{root}/{name}"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -31,7 +28,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     columns are scanned (column pruning) and unknown extra columns are ignored.
     """
     schema = TABLE_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(root, name))
+    return spark.read.schema(schema).parquet(table_path(spark, root, name))
 
 
 def read_landed(spark: SparkSession, root: str, metric: str) -> DataFrame:

@@ -9,9 +9,10 @@ from support import normalized
 from pulsegrid.plans import delivery, messages
 from pulsegrid.plans.cpu_mem import DEFAULT_ORIGIN
 from pulsegrid.plans.incremental import CpuMemReportTable
+from pulsegrid.sources.schemas import METRIC_MESSAGES
 from pulsegrid.sources.tables import read_landed, read_messages, read_wide
 from pulsegrid.sources.topics import publish, read_captured
-from pulsegrid.streaming import landing
+from pulsegrid.streaming import jobs, landing
 from pulsegrid.streaming.landing import landed_rows, start_landing, stop_after
 from pulsegrid.streaming.sources import drain, message_stream
 
@@ -110,3 +111,13 @@ def test_repeated_increment_counts_once(spark, data_dir, tmp_path):
         again.apply(*rows, increment=str(number))
     assert once.read().count() > 100
     assert normalized(once.read().collect()) == normalized(again.read().collect())
+
+
+def test_empty_metric_names_stay_apart_from_missing_ones(spark, tmp_path):
+    names = ["", None, "001", "cpu"]  # made-up names that a folder name would change
+    values = [json.dumps({"timestamp": "2026-03-02 00:00:01", "server_id": "a", "metric": n, "value": 1}) for n in names]
+    rows = [(None, v.encode(), "topic-cpu", 0, i, None, 0) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, METRIC_MESSAGES).coalesce(1).write.parquet(f"{tmp_path}/written")
+    next((tmp_path / "written").glob("part-*")).rename(tmp_path / "metric_messages.parquet")
+    found = jobs.stream_land_by_metric(spark, str(tmp_path)).collect()
+    assert {r.route for r in found} == set(names)
