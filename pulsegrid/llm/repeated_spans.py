@@ -127,7 +127,7 @@ def _meet(texts: DataFrame, length: int, piece: int, copies_only: bool, carry: b
     """Bring together the stretches of ``texts`` that have the same leader of ``piece`` bytes.
 
     ``texts`` has ``text_key``, ``text`` and ``begin``, the place of ``text`` in the
-    whole text. Returns the stretches that are repeated as a whole (with ``copies_only``,
+    whole text. Returns the ``spans`` of stretches that are repeated as a whole (with ``copies_only``,
     all but the original of each), and the original of each different stretch whose leader others
     have too, with its bytes if ``carry`` is set.
     """
@@ -137,34 +137,45 @@ def _meet(texts: DataFrame, length: int, piece: int, copies_only: bool, carry: b
             data, starts = text_bytes(rows["text"])
             if len(data) < length:
                 continue
-            text, first, count, leader, content = _stretches(data, starts, length, piece)
+            found = _stretches(data, starts, length, piece)
+            # One row for each different stretch of a text, however often the text repeats it.
+            order = np.lexsort((found[1], found[4], found[3], found[0]))
+            text, first, count, leader, content = (values[order] for values in found)
+            new = np.ones(len(text), bool)
+            new[1:] = (text[1:] != text[:-1]) | (leader[1:] != leader[:-1]) | (content[1:] != content[:-1])
+            new = np.flatnonzero(new)
+            places = pa.array(first + rows["begin"].to_numpy()[text])
+            places = pa.ListArray.from_arrays(np.append(new, len(text)).astype(np.int32), places)
+            text, first, count, leader, content = (values[new] for values in (text, first, count, leader, content))
             columns = [
                 rows["text_key"].take(pa.array(text)), pa.array(leader.view(np.int64)), pa.array(content.view(np.int64)),
-                pa.array(first + rows["begin"].to_numpy()[text]), pa.array(count.astype(np.int32)),
+                places, pa.array(count.astype(np.int32)),
             ]
             if carry:
                 begins = (first + starts[text]).tolist()
                 columns.append(pa.array([data[i : i + n].tobytes() for i, n in zip(begins, (count + length - 1).tolist())], pa.binary()))
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    schema = "text_key long, leader long, content long, first long, starts int" + ", stretch binary" * carry
+    schema = "text_key long, leader long, content long, places array<long>, starts int" + ", stretch binary" * carry
     names = [c.split()[0] for c in schema.split(", ")]
     stretches = materialize(texts.select("text_key", "begin", "text").mapInArrow(describe, schema), "stretches")
-    place = F.struct("text_key", "first")
-    leaders = stretches.groupBy("leader").agg(
-        F.count("*").alias("places"), (F.min("content") < F.max("content")).alias("differ")
-    )
+    copies = F.sum(F.size("places")).alias("copies")
+    leaders = stretches.groupBy("leader").agg(copies, (F.min("content") < F.max("content")).alias("differ"))
     # Written first, so that the join can split a leader with very many stretches over tasks.
-    leaders = materialize(leaders.where("places > 1").drop("places"), "leaders")
+    leaders = materialize(leaders.where("copies > 1").drop("copies"), "leaders")
     met = materialize(stretches.join(leaders, "leader"), "met-stretches")
-    original = F.min(F.struct("text_key", "first", "starts", *["stretch"] * carry)).alias("original")
-    contents = met.groupBy("leader", "content", "differ").agg(F.count("*").alias("copies"), original)
+    first = F.col("places")[0].alias("first")
+    original = F.min(F.struct("text_key", first, "starts", *["stretch"] * carry)).alias("original")
+    contents = met.groupBy("leader", "content", "differ").agg(copies, original)
     contents = materialize(contents.select("leader", "content", "differ", "copies", "original.*"), "contents")
-    again = contents.where("copies > 1").select("leader", "content", place.alias("original"))
+    again = contents.where("copies > 1").select("leader", "content", F.col("text_key").alias("original_key"), "first")
     whole = met.join(again, ["leader", "content"])
     if copies_only:
-        whole = whole.where(place != F.col("original"))
-    return whole.select("text_key", "first", "starts"), contents.where("differ").drop("differ")
+        is_original = F.col("text_key") == F.col("original_key")
+        left = F.filter("places", lambda place: ~(is_original & (place == F.col("first"))))
+        whole = whole.withColumn("places", left)
+    runs = F.transform("places", lambda place: F.struct(place.alias("begin"), (place + F.col("starts") - 1).alias("end")))
+    return whole.select("text_key", runs.alias("spans")), contents.where("differ").drop("differ")
 
 
 def repeated_spans(docs: DataFrame, length: int = 400, copies_only: bool = False) -> DataFrame:
@@ -212,9 +223,8 @@ def repeated_spans(docs: DataFrame, length: int = 400, copies_only: bool = False
             parts = cut.select("text_key", F.col("first").alias("begin"), F.col("stretch").alias("text"))
             repeated, cut = _meet(parts, length, piece, copies_only, carry=True)
             whole = whole.unionByName(repeated)
-    copied = whole.select("text_key", F.col("first").alias("begin"), (F.col("first") + F.col("starts") - 1).alias("end"))
-    spans = copied.unionByName(compared).distinct()
-    return spans.groupBy("text_key").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    spans = whole.unionByName(compared.select("text_key", F.array(F.struct("begin", "end")).alias("spans"))).distinct()
+    return spans.groupBy("text_key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
 def remove_repeats(
