@@ -28,6 +28,8 @@ from pulsegrid.plans import (
     landed,
     messages,
     net_disk,
+    regular_series,
+    repartition,
     settings_trial,
 )
 from pulsegrid.sources.csv_io import read_landed_csv
@@ -97,6 +99,9 @@ JOBS = {
     "correlated_alerts": alert_views.correlated_alerts,
     "server_alert_seconds": alert_views.server_alert_seconds,
     "hourly_alert_summary": alert_views.hourly_alert_summary,
+    "fleet_alert_storms": alert_views.fleet_alert_storms,
+    "regular_metric_series": regular_series.regular_metric_series,
+    "repartition_message_log": repartition.repartition_message_log,
     "wide_to_alert_reports": chain.wide_to_alert_reports,
     "alerts_from_message_log": chain.alerts_from_message_log,
     "land_cpu_mem": streams.land_cpu_mem,

@@ -108,7 +108,7 @@ def report_by_epoch(net: DataFrame, disk: DataFrame,
 
 
 def alerting_windows(net: DataFrame, disk: DataFrame,
-                     settings: NetDiskSettings = NetDiskSettings()) -> DataFrame:
+                     settings: NetDiskSettings = NetDiskSettings(), matched: DataFrame | None = None) -> DataFrame:
     """The rows of report 2 that have an alert, unordered.
 
     With limits of zero or more a window without samples can't alert, so the
@@ -116,8 +116,8 @@ def alerting_windows(net: DataFrame, disk: DataFrame,
     with the time they span.
     """
     if min(vars(settings.limits).values()) < 0:
-        return report_by_epoch(net, disk, settings).filter(F.col("alert").isNotNull())
-    matched = matched_once(net, disk)
+        return report_by_epoch(net, disk, settings, matched).filter(F.col("alert").isNotNull())
+    matched = matched_once(net, disk) if matched is None else matched
     first = aligned_bounds(second_bounds(matched), settings.slide).select("a_lo")
     known = window_peaks(matched, settings).filter(F.col("server_id").isNotNull())
     listed = known.crossJoin(F.broadcast(first)).filter(F.col("win_start") >= F.col("a_lo"))

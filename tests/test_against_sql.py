@@ -7,7 +7,7 @@ The odd tables carry NULLs, repeated rows, repeated keys and malformed text.
 
 import pytest
 
-from pulsegrid.plans import alert_views, chain, cpu_mem, delivery, history, landed, messages, net_disk
+from pulsegrid.plans import alert_views, chain, cpu_mem, delivery, history, landed, messages, net_disk, regular_series, repartition
 from pulsegrid.streaming import jobs as streams
 from support import assert_same_rows
 
@@ -75,6 +75,9 @@ CASES = [
     (history.wide_metric_history, history.WIDE_METRIC_HISTORY_SQL),
     (delivery.republish_missing_messages, delivery.REPUBLISH_MISSING_MESSAGES_SQL),
     (delivery.late_message_alert_changes, delivery.LATE_MESSAGE_ALERT_CHANGES_SQL),
+    (alert_views.fleet_alert_storms, alert_views.FLEET_ALERT_STORMS_SQL),
+    (regular_series.regular_metric_series, regular_series.REGULAR_METRIC_SERIES_SQL),
+    (repartition.repartition_message_log, repartition.REPARTITION_MESSAGE_LOG_SQL),
 ]
 
 
