@@ -1,6 +1,7 @@
 """License names, fingerprints and classifiers of texts, and the whole pipeline."""
 
 import hashlib
+import itertools
 import random
 import re
 
@@ -13,7 +14,7 @@ from pulsegrid.llm.byte_bpe import load_vocabulary
 from pulsegrid.llm.license_scan import PHRASES, scan_licenses
 from pulsegrid.llm.piecewise_hash import compare_neighbours, edit_distances, fingerprints, likeness
 from pulsegrid.llm.quality import corpus_quality, score_quality
-from pulsegrid.llm.toxicity import Restorer, character_model, corpus_toxicity, score_toxicity
+from pulsegrid.llm.toxicity import Restorer, character_model, corpus_toxicity, readings, score_toxicity
 
 
 def _names(text):
@@ -107,6 +108,39 @@ def test_disguised_words(spark, data_dir):
     assert restore("mail8 at 10:30, version 2.0") == "mail8 at 10:30, version 2.0"
 
 
+def test_numbers_stay_as_written(spark, data_dir):
+    restore = Restorer(character_model(spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet"))).text
+    text = "the 3rd and 4th at 8am, 11pm, 1 0 0 0 or !!!!"
+    assert restore(text) == text
+
+
+def test_best_reading_among_all():
+    """The path found equals that of a search through all readings, under a random character model."""
+    model = np.log(np.random.default_rng(4).dirichlet(np.ones(27), (27, 27)))
+    letters, restorer = random.Random(8), Restorer(model)
+
+    def score(path):
+        total, x, y = sum(cost for _, cost in path), 0, 0
+        for c in "".join(r for r, _ in path) + " ":
+            c = ord(c) - 96 if "a" <= c <= "z" else 0
+            total, x, y = total + model[x][y][c], y, c
+        return total
+
+    for _ in range(300):
+        word = "x" + "".join(letters.choice("ab01$|2") * letters.choice((1, 1, 2, 4)) for _ in range(5))
+        runs = [readings(c, len(list(own))) for c, own in itertools.groupby(word)]
+        best = max(itertools.product(*runs), key=score)
+        assert restorer.word(word) == "".join(r for r, _ in best)
+
+
+def test_long_disguised_words():
+    """The words are made up for the test; each is read whole, in time that grows with its length."""
+    restorer = Restorer(np.zeros((27, 27, 27)))
+    assert restorer.text("s0" * 50_000) == "so" * 50_000
+    assert restorer.text("!" * 100_000) == "!" * 100_000
+    assert restorer.text(" ".join("so" * 50_000)) == "so" * 50_000
+
+
 def test_pipeline_stages(spark, odd_docs, odd_rows, data_dir):
     docs = odd_docs.select("doc_id", "text", "lang", "source", "n_chars")
     for name, stage in corpus_pipeline.STAGES[1:-1]:
