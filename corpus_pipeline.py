@@ -16,7 +16,7 @@ from pulsegrid.llm.packing import packed_documents
 from pulsegrid.llm.quality import accept_quality
 from pulsegrid.llm.repeated_spans import remove_repeats
 from pulsegrid.llm.tables import read_table
-from pulsegrid.session import materialize
+from pulsegrid.session import materialize, sent_to_rows
 
 
 def accept_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +40,11 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of similar texts: five-word shingles, similarity 0.8 or more."""
     found = near_duplicates(docs, words=5, percent=80)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    kept = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    ids = found.groupBy(F.col("doc_id").alias("dropped_id")).agg(kept.alias("kept"))
+    # Few documents go, so their ids are sent to the texts and not the texts to the ids.
+    dropped = sent_to_rows(materialize(ids.where("NOT kept").select("dropped_id"), "near-copies"))
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

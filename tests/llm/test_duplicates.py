@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from support import assert_same_rows
 
-from pulsegrid.llm import repeated_spans
+import corpus_pipeline
+from pulsegrid.llm import jaccard_join, repeated_spans
 from pulsegrid.llm.components import connected_components
 from pulsegrid.llm.exact_dedup import CORPUS_COPIES_SQL, corpus_copies, find_copies
 from pulsegrid.llm.jaccard_join import near_duplicates
@@ -170,3 +171,26 @@ def test_repeated_passages_without_rows(no_docs, null_id_docs):
     assert remove_repeats(no_docs).count() == 0
     found = remove_repeats(null_id_docs, carry=("text",)).collect()
     assert sorted((str(r.doc_id), r.n_bytes == r.n_removed) for r in found) == [("4", True), ("5", True), ("None", True), ("None", True)]
+
+
+def test_texts_stay_in_place_when_few_are_similar(spark, monkeypatch):
+    """Texts are the bulk of the data, so small tables are sent to them, whatever Spark's own limit is."""
+    plans = []
+    components = jaccard_join.connected_components
+    monkeypatch.setattr(jaccard_join, "connected_components", lambda links: plans.append(plan_of(links)) or components(links))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = [(i, " ".join(f"w{i // 2}x{k}" for k in range(40))) for i in range(20)]  # made-up texts, each of them twice
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+        plans.append(plan_of(kept))
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 20, 2))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(plans) == 2
+    for plan in plans:
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
