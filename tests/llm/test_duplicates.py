@@ -117,6 +117,15 @@ def test_repeated_passages(odd_docs, odd_rows):
     assert all(len(r.kept_text.encode()) - len(r.kept) in range(7 * r.n_spans + 1) for r in found)
 
 
+def test_corpus_without_repeated_passages_has_its_texts(spark, tmp_path):
+    passage = " ".join(f"w{i}" for i in range(120))
+    rows = [(1, f"first {passage}"), (2, f"{passage} second"), (3, "short"), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = repeated_spans.corpus_repeats(spark, str(tmp_path)).collect()
+    assert {r.doc_id: r.text for r in found} == {1: "first ", 2: " second", 3: "short", 4: ""}
+    assert all(r.kept_sha256 == hashlib.sha256(r.text.encode()).hexdigest() for r in found)
+
+
 def test_passage_that_very_many_texts_share(spark, monkeypatch, tmp_path):
     """Its edges differ in all texts, but no task compares more of them than allowed."""
     letters = np.random.default_rng(7)
